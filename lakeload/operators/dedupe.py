@@ -32,3 +32,14 @@ def survivor_order(key: Sequence[str], order_by: Sequence[str], keep: str = "las
     """The aggregate that gives each key its surviving ``order_by`` struct."""
     s = F.struct(*[quoted(c) for c in order_by])
     return (F.max(s) if keep == "last" else F.min(s)).alias("_survivor")
+
+
+def merge_latest(current: DataFrame, changes: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Insert-or-replace by key: of all rows of a key in ``current`` and
+    ``changes``, the one with the greatest ``order_by`` wins.
+
+    Merging the same changes twice gives the same table, so a replayed
+    batch is harmless.
+    """
+    both = current.unionByName(changes.select(*current.columns))
+    return pick_per_key(both, key, order_by, keep="last")

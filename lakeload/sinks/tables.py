@@ -102,6 +102,19 @@ class ParquetTable:
         current = self.current_version() or 0
         self._aligned(df).write.mode("append").parquet(self._path(current))
 
+    def read_before(self, n: int) -> DataFrame | None:
+        """The latest complete version numbered below ``n`` (the seed for ``n <= 1``)."""
+        older = [v for v in self._versions() if v < n]
+        if older and older[-1] > 0:
+            return self._read_parts(self._path(older[-1]))
+        if self.seed is not None:
+            return self._read_parts(self.seed)
+        return self._read_parts(self._path(0)) if older else None
+
+    def write_version(self, df: DataFrame, n: int) -> None:
+        """Write ``df`` as version ``n``, replacing an earlier attempt at the same version."""
+        df.write.mode("overwrite").parquet(self._path(n))
+
     def replace(self, df: DataFrame) -> int:
         """Write ``df`` as the table's new complete version and return its number."""
         current = self.current_version()

@@ -1,6 +1,6 @@
 """Sources: Excel workbooks, delimited text, Parquet and SQL databases."""
 
-from lakeload.sources.excel import read_excel
+from lakeload.sources.excel import decode_workbooks, read_excel
 from lakeload.sources.files import qualified, read_csv, read_parquet, relative_path
 
-__all__ = ["qualified", "read_csv", "read_excel", "read_parquet", "relative_path"]
+__all__ = ["decode_workbooks", "qualified", "read_csv", "read_excel", "read_parquet", "relative_path"]

@@ -18,11 +18,13 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,10 @@ PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 
+# The decoder ships to executors by value, so they need only the standard
+# library and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class SheetNotFound(KeyError):
     """The workbook has no sheet of the requested name."""
@@ -156,25 +162,8 @@ def decode_workbook(data: bytes, sheet: str, headers: Sequence[str]) -> tuple[li
     return nums, values
 
 
-def read_excel(
-    spark: SparkSession,
-    path: str,
-    sheet: str,
-    headers: Sequence[str],
-    recursive: bool = True,
-    glob: str = "*.xlsx",
-) -> DataFrame:
-    """Rows of ``sheet`` from every workbook under ``path``: ``path`` of the file,
-    ``row_num``, then one text column per header (named by the header text).
-
-    The first row of the sheet is the header.  A workbook without the sheet,
-    or without one of ``headers``, fails the job; so does a missing ``path``.
-    """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", True)
-    files = reader.load(path)
-    n_files = files.select("path").count()
+def decode_workbooks(files: DataFrame, sheet: str, headers: Sequence[str]) -> DataFrame:
+    """Decode workbook files (``path``, ``content`` rows) into sheet rows, one task per file."""
     names = list(headers)
     schema = T.StructType(
         [T.StructField("path", T.StringType()), T.StructField("row_num", T.IntegerType())]
@@ -192,5 +181,28 @@ def read_excel(
                 frame.update({h: v for h, v in zip(names, values)})
                 yield pd.DataFrame(frame, columns=["path", "row_num", *names])
 
+    n_files = files.select("path").count()
     one_per_task = files.select("path", "content").repartition(max(n_files, 1), F.col("path"))
     return one_per_task.mapInPandas(decode, schema)
+
+
+def read_excel(
+    spark: SparkSession,
+    path: str,
+    sheet: str,
+    headers: Sequence[str],
+    recursive: bool = True,
+    glob: str = "*.xlsx",
+) -> DataFrame:
+    """Rows of ``sheet`` from every workbook under ``path``: ``path`` of the file,
+    ``row_num``, then one text column per header (named by the header text).
+
+    The first row of the sheet is the header.  A workbook without the sheet,
+    or without one of ``headers``, fails the job; so does a missing ``path``.
+    Listing the files reads no content; the content is read once, by the
+    task that decodes it.
+    """
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
+    return decode_workbooks(reader.load(path), sheet, headers)
