@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from lakeload.contracts import TableContract, load_contracts
 from lakeload.functions.casts import with_load_date
+from lakeload.plans import reference_sql as _r
 from lakeload.operators.mapping import (
     ColumnMapping,
     apply_mapping,
@@ -425,3 +426,88 @@ def sink_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, ordered = layout_report(spark, path, by, df.schema)
         out.append((",".join(by), rows, ordered))
     return spark.createDataFrame(out, "layout string, rows bigint, ordered boolean")
+
+
+# -- reference SQL (DuckDB) over the same tables --------------------------------
+
+
+
+_STAGED = (
+    "CustomerID, Count, Country, State, City, Zip_Code, Lat_Long, Latitude, Longitude, Gender, Senior_Citizen, "
+    "Partner, Dependents, Tenure_Months, Phone_Service, Multiple_Lines, Internet_Service, Online_Security, "
+    "Online_Backup, Device_Protection, Tech_Support, Streaming_TV, Streaming_Movies, Contract, Paperless_Billing, "
+    "Payment_Method, Monthly_Charges, Total_Charges, Churn_Label, Churn_Value, Churn_Score, CLTV, Churn_Reason"
+)
+_AT = "TIMESTAMPTZ '2025-03-01 00:00:00+00'"
+_ANALYTICS_SELECT = f"""CustomerID, Gender, {_r.boolean('Senior_Citizen')} AS SeniorCitizen, Partner, Dependents,
+  {_r.integer('Tenure_Months')} AS Tenure, Phone_Service AS PhoneService, Multiple_Lines AS MultipleLines,
+  Internet_Service AS InternetService, Online_Security AS OnlineSecurity, Online_Backup AS OnlineBackup,
+  Device_Protection AS DeviceProtection, Tech_Support AS TechSupport, Streaming_TV AS StreamingTV,
+  Streaming_Movies AS StreamingMovies, Contract, Paperless_Billing AS PaperlessBilling,
+  Payment_Method AS PaymentMethod, {_r.decimal('Monthly_Charges', 10, 2)} AS MonthlyCharges,
+  {_r.decimal('Total_Charges', 10, 2)} AS TotalCharges, Churn_Label AS Churn, {_AT} AS LoadDate"""
+_INFO_SELECT = f"""CustomerID, {_r.integer('Count')} AS Count, Country, State, City, Zip_Code AS ZipCode,
+  Lat_Long AS LatLong, {_r.decimal('Latitude', 10, 6)} AS Latitude, {_r.decimal('Longitude', 10, 6)} AS Longitude,
+  {_r.integer('Churn_Value')} AS ChurnValue, {_r.decimal('Churn_Score', 5, 2)} AS ChurnScore,
+  {_r.decimal('CLTV', 10, 2)} AS CLTV, Churn_Reason AS ChurnReason, {_AT} AS LoadDate"""
+_ANALYTICS_TEXT = (
+    "CustomerID", "Gender", "Partner", "Dependents", "PhoneService", "MultipleLines", "InternetService",
+    "OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies",
+    "Contract", "PaperlessBilling", "PaymentMethod", "Churn",
+)
+_INFO_TEXT = ("CustomerID", "Country", "State", "City", "ZipCode", "LatLong", "ChurnReason")
+
+
+def _too_long(table: str, cols) -> str:
+    return " OR ".join(
+        f"length({c}) > (SELECT max_length FROM target_columns WHERE table_name = '{table}' AND column_name = '{c}')"
+        for c in cols
+    )
+
+
+CHURN_STAGE_RAW_SQL = f"SELECT {_STAGED} FROM churn_sheet WHERE sheet = 'Telco_Churn'"
+
+CHURN_CURATE_ANALYTICS_SQL = f"SELECT {_ANALYTICS_SELECT} FROM churn_sheet WHERE sheet = 'Telco_Churn'"
+
+CHURN_CURATE_CUSTOMER_INFO_SQL = f"SELECT {_INFO_SELECT} FROM churn_sheet WHERE sheet = 'Telco_Churn'"
+
+_ANALYTICS_FLAGGED = f"""
+cand AS (SELECT workbook, row_num, {_ANALYTICS_SELECT} FROM churn_sheet WHERE sheet = 'Telco_Churn'),
+first AS (
+  SELECT *, CASE WHEN CustomerID IS NULL THEN 'not_null'
+                 WHEN {_too_long('dbo.telecom_analytics', _ANALYTICS_TEXT)} THEN 'too_long'
+                 WHEN CustomerID IN (SELECT CustomerID FROM analytics_loaded) THEN 'in_target' END AS reason
+  FROM cand),
+flagged AS (
+  SELECT *, coalesce(reason, CASE WHEN row_number() OVER (PARTITION BY CustomerID, reason IS NULL
+                                  ORDER BY workbook DESC, row_num DESC) > 1 THEN 'repeated' END) AS final_reason
+  FROM first)
+"""
+
+CHURN_LOAD_ANALYTICS_SQL = f"""
+WITH {_ANALYTICS_FLAGGED}
+SELECT * FROM analytics_loaded
+UNION ALL
+SELECT * EXCLUDE (workbook, row_num, reason, final_reason) FROM flagged WHERE final_reason IS NULL
+"""
+
+CHURN_REJECT_LOG_SQL = f"""
+WITH {_ANALYTICS_FLAGGED}
+SELECT workbook, row_num, CustomerID, final_reason AS reason FROM flagged WHERE final_reason IS NOT NULL
+"""
+
+CHURN_LOAD_CUSTOMER_INFO_SQL = f"""
+WITH {_ANALYTICS_FLAGGED},
+parent AS (SELECT CustomerID FROM analytics_loaded UNION ALL SELECT CustomerID FROM flagged WHERE final_reason IS NULL),
+cand_i AS (SELECT workbook, row_num, {_INFO_SELECT} FROM churn_sheet WHERE sheet = 'Telco_Churn'),
+first_i AS (
+  SELECT *, CASE WHEN CustomerID IS NULL THEN 'not_null'
+                 WHEN {_too_long('dbo.telecom_customer_info', _INFO_TEXT)} THEN 'too_long'
+                 WHEN CustomerID NOT IN (SELECT CustomerID FROM parent) THEN 'foreign_key' END AS reason
+  FROM cand_i),
+flagged_i AS (
+  SELECT coalesce(reason, CASE WHEN row_number() OVER (PARTITION BY CustomerID, reason IS NULL
+                               ORDER BY workbook DESC, row_num DESC) > 1 THEN 'repeated' END) AS reason
+  FROM first_i)
+SELECT reason, count(*) AS rows FROM flagged_i WHERE reason IS NOT NULL GROUP BY reason
+"""

@@ -29,6 +29,7 @@ from lakeload.plans.churn import (
     ChurnInputs,
     data_rows,
 )
+from lakeload.plans.churn import _STAGED
 from lakeload.session import read_table, run_folder
 
 FLOW_OF_TABLE = {ANALYTICS: ANALYTICS_FLOW, CUSTOMER_INFO: CUSTOMER_INFO_FLOW}
@@ -191,3 +192,52 @@ def apply_column_defaults(spark: SparkSession, data_dir: str, at: dt.datetime =
     contract = load_contracts(read_table(spark, data_dir, "target_columns"))[ANALYTICS]
     rows = read_table(spark, data_dir, "analytics_loaded").drop("LoadDate")
     return apply_defaults(rows, contract, at)
+
+
+# -- reference SQL (DuckDB) over the same tables --------------------------------
+
+CHECK_PRIMARY_KEY_SQL = """
+WITH d AS (SELECT workbook, row_num, CustomerID FROM churn_sheet WHERE sheet = 'Telco_Churn' AND CustomerID IS NOT NULL),
+r AS (
+  SELECT *, CASE WHEN CustomerID IN (SELECT CustomerID FROM analytics_loaded) THEN 'in_target'
+                 WHEN row_number() OVER (PARTITION BY CustomerID ORDER BY workbook DESC, row_num DESC) > 1 THEN 'repeated'
+            END AS reason
+  FROM d)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+CHECK_FOREIGN_KEY_SQL = """
+SELECT workbook, row_num, CustomerID FROM churn_sheet
+WHERE sheet = 'Telco_Churn' AND CustomerID IS NOT NULL
+  AND CustomerID NOT IN (SELECT CustomerID FROM analytics_loaded)
+"""
+
+CHECK_NOT_NULL_SQL = f"""
+WITH required AS (
+  SELECT t.table_name, t.column_name, m.source_column
+  FROM target_columns t JOIN column_mappings m
+    ON m.sink_column = t.column_name
+   AND m.flow = CASE t.table_name WHEN 'dbo.telecom_analytics' THEN 'churn_curate_analytics'
+                                  WHEN 'dbo.telecom_customer_info' THEN 'churn_curate_customer_info' END
+  WHERE NOT t.nullable),
+cells AS (
+  SELECT * FROM (SELECT * EXCLUDE (sheet) FROM churn_sheet WHERE sheet = 'Telco_Churn')
+  UNPIVOT INCLUDE NULLS (value FOR source_column IN ({_STAGED})))
+SELECT c.workbook, c.row_num, r.table_name, r.column_name
+FROM cells c JOIN required r USING (source_column) WHERE c.value IS NULL
+"""
+
+CHURN_SHEET_PROFILE_SQL = f"""
+WITH cells AS (
+  SELECT * FROM (SELECT * EXCLUDE (workbook, sheet, row_num) FROM churn_sheet WHERE sheet = 'Telco_Churn')
+  UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_STAGED})))
+SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE value IS NOT NULL AND trim(value) = '') AS blanks,
+       count(DISTINCT value) AS distinct_values, CAST(max(length(value)) AS INTEGER) AS max_length
+FROM cells GROUP BY column_name
+"""
+
+NORMALIZE_HEADERS_SQL = """
+SELECT position, source_column AS header, replace(source_column, ' ', '_') AS staged_name
+FROM column_mappings WHERE flow = 'churn_stage'
+"""

@@ -18,6 +18,7 @@ from lakeload.operators.dedupe import pick_per_key
 from lakeload.operators.sequences import with_global_position
 from lakeload.operators.topk import dense_rank_desc, top_k_per_group
 from lakeload.plans.churn import KEY, ChurnInputs, data_rows
+from lakeload.plans.reference_sql import SUBSCRIBERS_CTE as _SUBS
 from lakeload.session import read_table
 
 # The eight service columns of the sheet, compared side by side.
@@ -262,3 +263,87 @@ def charges_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 1000
         F.percentile_approx(F.col("MonthlyCharges").cast("double"), [0.5, 0.9, 0.99], accuracy).alias("q")
     )
     return q.select("contract", *[F.col("q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+# -- reference SQL (DuckDB) over the same tables --------------------------------
+
+CHURN_RATE_BY_CONTRACT_SQL = f"""
+WITH {_SUBS}
+SELECT Contract AS contract, count(*) AS subscribers, count(*) FILTER (WHERE churned) AS churned,
+       (count(*) FILTER (WHERE churned))::DOUBLE / count(*) AS churn_rate
+FROM base GROUP BY Contract
+"""
+
+CHURN_RATE_CUBE_SQL = f"""
+WITH {_SUBS}
+SELECT Contract AS contract, Internet_Service AS internet_service, Payment_Method AS payment_method,
+       CAST(grouping(Contract, Internet_Service, Payment_Method) AS INTEGER) AS level,
+       count(*) AS subscribers, count(*) FILTER (WHERE churned) AS churned,
+       (count(*) FILTER (WHERE churned))::DOUBLE / count(*) AS churn_rate
+FROM base GROUP BY CUBE (Contract, Internet_Service, Payment_Method)
+"""
+
+CHURN_BY_TENURE_BAND_SQL = f"""
+WITH {_SUBS}
+SELECT CASE WHEN tenure IS NULL THEN 'unknown' WHEN tenure < 0 THEN '<0' WHEN tenure <= 12 THEN '0-12'
+            WHEN tenure <= 24 THEN '13-24' WHEN tenure <= 48 THEN '25-48' WHEN tenure <= 72 THEN '49-72'
+            ELSE '73+' END AS tenure_band,
+       count(*) AS subscribers, count(*) FILTER (WHERE churned) AS churned,
+       (count(*) FILTER (WHERE churned))::DOUBLE / count(*) AS churn_rate,
+       avg(monthly::DOUBLE) AS avg_monthly_charges
+FROM base GROUP BY 1
+"""
+
+CHURN_BY_LOCATION_SQL = f"""
+WITH {_SUBS}
+SELECT Country AS country, State AS state, City AS city,
+       CASE grouping(Country, State, City) WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'country' ELSE 'all' END AS level,
+       count(*) AS subscribers, count(*) FILTER (WHERE churned) AS churned, avg(score::DOUBLE) AS avg_churn_score
+FROM base GROUP BY ROLLUP (Country, State, City)
+"""
+
+CHURN_REASON_RANKING_SQL = f"""
+WITH {_SUBS},
+reasons AS (
+  SELECT lower(trim(regexp_replace(Churn_Reason, '\\s+', ' ', 'g'))) AS reason FROM base WHERE churned),
+counted AS (SELECT reason, count(*) AS churned FROM reasons WHERE reason IS NOT NULL AND reason <> '' GROUP BY reason)
+SELECT reason, churned, CAST(dense_rank() OVER (ORDER BY churned DESC) AS INTEGER) AS rank FROM counted
+"""
+
+REVENUE_AT_RISK_SQL = f"""
+WITH {_SUBS}
+SELECT Contract AS contract,
+       coalesce(sum(monthly) FILTER (WHERE churned), 0)::DECIMAL(20,2) AS churned_monthly,
+       coalesce(sum(monthly), 0)::DECIMAL(20,2) AS total_monthly,
+       coalesce(sum(cltv) FILTER (WHERE churned), 0)::DECIMAL(20,2) AS churned_cltv,
+       CASE WHEN coalesce(sum(monthly), 0) <> 0
+            THEN coalesce(sum(monthly) FILTER (WHERE churned), 0)::DOUBLE / sum(monthly)::DOUBLE END AS share_at_risk
+FROM base GROUP BY Contract
+"""
+
+CHURN_SCORE_BANDS_SQL = f"""
+WITH {_SUBS}
+SELECT CAST(floor(score / 10) * 10 AS INTEGER) AS score_band, count(*) AS subscribers,
+       count(*) FILTER (WHERE churn_value = 1) AS churned_value,
+       (count(*) FILTER (WHERE churn_value = 1))::DOUBLE / count(*) AS churn_rate,
+       avg(cltv::DOUBLE) AS avg_cltv
+FROM base GROUP BY 1
+"""
+
+TOP_CLTV_CHURNERS_PER_STATE_SQL = f"""
+WITH {_SUBS},
+ranked AS (
+  SELECT State AS state, CustomerID, cltv,
+         row_number() OVER (PARTITION BY State ORDER BY cltv DESC, CustomerID ASC) AS rank
+  FROM base WHERE churned AND cltv IS NOT NULL)
+SELECT state, CAST(rank AS INTEGER) AS rank, CustomerID, cltv FROM ranked WHERE rank <= 5
+"""
+
+SERVICE_ADOPTION_CHURN_SQL = f"""
+WITH {_SUBS},
+stacked AS (
+  {" UNION ALL ".join(f"SELECT '{s}' AS service, {s} AS value, churned FROM base" for s in SERVICES)})
+SELECT service, value, count(*) AS subscribers, count(*) FILTER (WHERE churned) AS churned,
+       (count(*) FILTER (WHERE churned))::DOUBLE / count(*) AS churn_rate
+FROM stacked GROUP BY service, value
+"""

@@ -24,6 +24,7 @@ from lakeload.functions.casts import convert, to_long
 from lakeload.operators.dedupe import merge_latest, pick_per_key
 from lakeload.operators.mapping import ColumnMapping, mappings_from_table, quoted, require_columns
 from lakeload.operators.quality import REASON, LoadRejected, LoadResult, beyond, flag_rejects, load, null_in
+from lakeload.plans import reference_sql as _r
 from lakeload.session import read_table, run_folder
 from lakeload.sinks.tables import ParquetTable
 
@@ -327,3 +328,102 @@ def order_rows_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_delivery.select(
         "src_file", "landed_at", "lines", nth.cast("int").alias("delivery"), "min_order_date", "max_order_date"
     )
+
+
+# -- reference SQL (DuckDB) over the same tables --------------------------------
+
+_FIRST = """
+SELECT * FROM {t} l
+WHERE l.landed_at = (SELECT min(landed_at) FROM {t} x WHERE x.src_file = l.src_file)
+"""
+
+_CUSTOMER_LINES = f"""
+lines AS (
+  SELECT src_file, landed_at, line_no,
+         nullif(customer_id, '') AS raw_id, nullif(first_name, '') AS FIRST_NAME, nullif(last_name, '') AS LAST_NAME,
+         nullif(email, '') AS EMAIL, nullif(phone, '') AS PHONE, nullif(address, '') AS ADDRESS
+  FROM ({_FIRST.format(t='customer_rows')})),
+conv AS (SELECT *, {_r.bigint('raw_id')} AS CUSTOMER_ID FROM lines)
+"""
+
+CUSTOMERS_UPSERT_SQL = f"""
+WITH {_CUSTOMER_LINES},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY CUSTOMER_ID ORDER BY landed_at DESC, src_file DESC, line_no DESC) AS rn
+  FROM conv WHERE CUSTOMER_ID IS NOT NULL)
+SELECT CUSTOMER_ID, FIRST_NAME, LAST_NAME, EMAIL, PHONE, ADDRESS FROM ranked WHERE rn = 1
+"""
+
+_CUSTOMER_FLAGGED = f"""
+WITH {_CUSTOMER_LINES},
+first AS (
+  SELECT *, CASE WHEN raw_id IS NOT NULL AND CUSTOMER_ID IS NULL THEN 'conversion'
+                 WHEN CUSTOMER_ID IS NULL THEN 'not_null' END AS reason FROM conv),
+flagged AS (
+  SELECT *, coalesce(reason, CASE WHEN row_number() OVER (PARTITION BY CUSTOMER_ID, reason IS NULL
+                                  ORDER BY landed_at, src_file, line_no) > 1 THEN 'repeated' END) AS final_reason
+  FROM first)
+"""
+
+MULTI_SOURCE_CUSTOMERS_SKIP_LOAD_SQL = _CUSTOMER_FLAGGED + """
+SELECT CUSTOMER_ID, FIRST_NAME, LAST_NAME, EMAIL, PHONE, ADDRESS FROM flagged WHERE final_reason IS NULL
+"""
+
+MULTI_SOURCE_CUSTOMERS_LOAD_SQL = _CUSTOMER_FLAGGED + """
+SELECT final_reason AS reason, count(*) AS rows FROM flagged WHERE final_reason IS NOT NULL GROUP BY 1
+"""
+
+_ORDER_FLAGGED = f"""
+WITH lines AS (
+  SELECT src_file, landed_at, line_no, nullif(order_id, '') AS raw_order, nullif(customer_id, '') AS raw_customer,
+         nullif(quantity, '') AS raw_qty, nullif(order_date, '') AS raw_date,
+         nullif(total_amount_usd, '') AS raw_amount
+  FROM ({_FIRST.format(t='order_rows')})),
+conv AS (
+  SELECT *, {_r.bigint('raw_order')} AS ORDER_ID, {_r.bigint('raw_customer')} AS CUSTOMER_ID,
+         {_r.iso_date('raw_date')} AS ORDER_DATE, {_r.double('raw_amount')} AS TOTAL_AMOUNT,
+         {_r.bigint('raw_qty')} AS qty
+  FROM lines),
+first AS (
+  SELECT *, CASE WHEN (raw_order IS NOT NULL AND ORDER_ID IS NULL) OR (raw_customer IS NOT NULL AND CUSTOMER_ID IS NULL)
+                   OR (raw_date IS NOT NULL AND ORDER_DATE IS NULL) OR (raw_amount IS NOT NULL AND TOTAL_AMOUNT IS NULL)
+                   OR (raw_qty IS NOT NULL AND qty IS NULL) THEN 'conversion'
+                 WHEN ORDER_ID IS NULL THEN 'not_null'
+                 WHEN abs(qty) > 99999 THEN 'out_of_range' END AS reason FROM conv),
+flagged AS (
+  SELECT *, coalesce(reason, CASE WHEN row_number() OVER (PARTITION BY ORDER_ID, reason IS NULL
+                                  ORDER BY landed_at, src_file, line_no) > 1 THEN 'repeated' END) AS final_reason
+  FROM first)
+"""
+
+MULTI_SOURCE_ORDERS_SKIP_LOAD_SQL = _ORDER_FLAGGED + """
+SELECT ORDER_ID, CUSTOMER_ID, ORDER_DATE, TOTAL_AMOUNT, CAST(qty AS DECIMAL(5,0)) AS ORD_QTY
+FROM flagged WHERE final_reason IS NULL
+"""
+
+MULTI_SOURCE_LOAD_RERUN_SQL = MULTI_SOURCE_ORDERS_SKIP_LOAD_SQL
+
+MULTI_SOURCE_ORDERS_LOAD_SQL = _ORDER_FLAGGED + """
+SELECT final_reason AS reason, count(*) AS rows FROM flagged WHERE final_reason IS NOT NULL GROUP BY 1
+"""
+
+MONTHLY_REVENUE_SQL = _ORDER_FLAGGED + """
+SELECT CAST(date_trunc('month', ORDER_DATE) AS DATE) AS month, count(*) AS orders, sum(TOTAL_AMOUNT) AS revenue,
+       CAST(sum(qty) AS BIGINT) AS units
+FROM flagged WHERE final_reason IS NULL AND ORDER_DATE IS NOT NULL GROUP BY 1
+"""
+
+ORDER_CUSTOMER_ORPHANS_SQL = f"""
+WITH c AS (SELECT DISTINCT {_r.bigint("nullif(customer_id, '')")} AS cid FROM ({_FIRST.format(t='customer_rows')})),
+o AS (SELECT src_file, line_no, order_id, customer_id, {_r.bigint("nullif(customer_id, '')")} AS cid
+      FROM ({_FIRST.format(t='order_rows')}))
+SELECT src_file, line_no, nullif(order_id, '') AS order_id, customer_id FROM o
+WHERE cid IS NOT NULL AND cid NOT IN (SELECT cid FROM c WHERE cid IS NOT NULL)
+"""
+
+ORDER_ROWS_FILE_MANIFEST_SQL = f"""
+SELECT src_file, landed_at, count(*) AS lines,
+       CAST(dense_rank() OVER (PARTITION BY src_file ORDER BY landed_at) AS INTEGER) AS delivery,
+       min({_r.iso_date('order_date')}) AS min_order_date, max({_r.iso_date('order_date')}) AS max_order_date
+FROM order_rows GROUP BY src_file, landed_at
+"""

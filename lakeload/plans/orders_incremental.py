@@ -11,6 +11,7 @@ never picked up by the strict rule.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from lakeload.operators.mapping import align_to
 from lakeload.session import read_table, run_folder
 from lakeload.sinks.tables import ParquetTable
 
+log = logging.getLogger("lakeload.orders")
+
 MARK_COLUMN = "order_date"
 # The four columns the daily job copies; product_id is left NULL.
 COPIED = ("order_id", "customer_id", "quantity", "order_date")
@@ -151,9 +154,16 @@ def merge_by_key(target: ParquetTable, source: DataFrame, key: str) -> int:
 
 
 def orders_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analytical table after merging the source orders by order_id."""
+    """The analytical table after merging the source orders by order_id.
+
+    When an order_id has conflicting source rows the merge does not run and
+    the table is returned unchanged.
+    """
     target = _target(spark, data_dir, "orders-upsert")
-    merge_by_key(target, _source(spark, data_dir), "order_id")
+    try:
+        merge_by_key(target, _source(spark, data_dir), "order_id")
+    except MergeConflict as e:
+        log.warning("merge not applied: %s", e)
     return target.read()
 
 
@@ -250,3 +260,77 @@ def map_columns_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four selected source columns matched to the analytical table by name; product_id is NULL."""
     source = _source(spark, data_dir).select(*COPIED)
     return align_to(source, read_table(spark, data_dir, "orders_dim").schema)
+
+
+# -- reference SQL (DuckDB) over the same tables --------------------------------
+
+_MARK = "(SELECT max(order_date) FROM orders_dim)"
+
+INCREMENTAL_HIGH_WATER_MARK_SQL = f"SELECT {_MARK} AS most_recent_ord_date"
+
+INCREMENTAL_ORDERS_LOAD_SQL = f"""
+SELECT * FROM orders_dim
+UNION ALL
+SELECT order_id, customer_id, CAST(NULL AS INTEGER) AS product_id, quantity, order_date
+FROM order_source WHERE {_MARK} IS NULL OR order_date > {_MARK}
+"""
+
+INCREMENTAL_ORDERS_LOAD_ALL_COLUMNS_SQL = f"""
+SELECT * FROM orders_dim
+UNION ALL
+SELECT order_id, customer_id, product_id, quantity, order_date
+FROM order_source WHERE {_MARK} IS NULL OR order_date > {_MARK}
+"""
+
+INCREMENTAL_EMPTY_TARGET_LOAD_SQL = """
+SELECT order_id, customer_id, CAST(NULL AS INTEGER) AS product_id, quantity, order_date FROM order_source
+"""
+
+MAP_COLUMNS_BY_NAME_SQL = INCREMENTAL_EMPTY_TARGET_LOAD_SQL
+
+INCREMENTAL_MISSED_ROWS_SQL = f"""
+SELECT s.*, CASE WHEN s.order_date IS NULL THEN 'null_date' WHEN s.order_date = {_MARK} THEN 'tie' ELSE 'late' END AS cause
+FROM (SELECT DISTINCT * FROM order_source) s
+WHERE (s.order_date IS NULL OR s.order_date <= {_MARK})
+  AND NOT EXISTS (SELECT 1 FROM orders_dim d WHERE d.order_id IS NOT DISTINCT FROM s.order_id)
+"""
+
+INCREMENTAL_LATE_ROWS_REPAIR_SQL = f"""
+SELECT * FROM orders_dim
+UNION ALL
+SELECT order_id, customer_id, CAST(NULL AS INTEGER), quantity, order_date
+FROM (SELECT DISTINCT * FROM order_source) s
+WHERE s.order_id IS NOT NULL AND s.order_date IS NOT NULL AND s.order_date <= {_MARK}
+  AND s.order_id NOT IN (SELECT order_id FROM orders_dim WHERE order_id IS NOT NULL)
+"""
+
+ORDERS_DIM_UPSERT_SQL = """
+WITH src AS (SELECT DISTINCT * FROM order_source WHERE order_id IS NOT NULL),
+conflict AS (SELECT count(*) > 0 AS has_conflict FROM (SELECT order_id FROM src GROUP BY order_id HAVING count(*) > 1))
+SELECT * FROM orders_dim d
+WHERE (SELECT has_conflict FROM conflict) OR d.order_id IS NULL OR d.order_id NOT IN (SELECT order_id FROM src)
+UNION ALL
+SELECT * FROM src WHERE NOT (SELECT has_conflict FROM conflict)
+"""
+
+ORDERS_DIM_RECONCILE_SQL = """
+WITH s AS (SELECT DISTINCT order_id, customer_id, quantity, order_date FROM order_source WHERE order_id IS NOT NULL),
+t AS (SELECT DISTINCT order_id, customer_id, quantity, order_date FROM orders_dim WHERE order_id IS NOT NULL),
+only_s AS (SELECT * FROM s EXCEPT SELECT * FROM t),
+only_t AS (SELECT * FROM t EXCEPT SELECT * FROM s),
+ids AS (SELECT order_id FROM s UNION SELECT order_id FROM t),
+sc AS (SELECT order_id, count(*) AS n FROM order_source WHERE order_id IS NOT NULL GROUP BY 1),
+tc AS (SELECT order_id, count(*) AS n FROM orders_dim WHERE order_id IS NOT NULL GROUP BY 1),
+status AS (
+  SELECT ids.order_id,
+         CASE WHEN tc.n IS NULL THEN 'missing' WHEN sc.n IS NULL THEN 'extra'
+              WHEN ids.order_id IN (SELECT order_id FROM only_s UNION SELECT order_id FROM only_t) THEN 'changed' END AS status,
+         coalesce(sc.n, 0) AS source_rows, coalesce(tc.n, 0) AS target_rows
+  FROM ids LEFT JOIN sc USING (order_id) LEFT JOIN tc USING (order_id))
+SELECT * FROM status WHERE status IS NOT NULL
+"""
+
+ORDERS_DIM_DUPLICATE_AUDIT_SQL = """
+SELECT order_id, customer_id, product_id, quantity, order_date, count(*) AS copies
+FROM orders_dim GROUP BY ALL HAVING count(*) > 1
+"""

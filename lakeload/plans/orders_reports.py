@@ -142,3 +142,57 @@ def quantity_quantiles_by_product(spark: SparkSession, data_dir: str, accuracy:
     rows = distinct_orders(spark, data_dir).where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
     q = rows.groupBy("product_id").agg(F.percentile_approx("quantity", [0.5, 0.95], accuracy).alias("q"))
     return q.select("product_id", F.col("q")[0].cast("int").alias("q50"), F.col("q")[1].cast("int").alias("q95"))
+
+
+# -- reference SQL (DuckDB) over the same tables --------------------------------
+
+DAILY_ORDER_VOLUME_SQL = """
+SELECT CAST(order_date AS DATE) AS order_day, count(DISTINCT order_id) AS orders,
+       CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT customer_id) AS customers
+FROM (SELECT DISTINCT * FROM order_source) WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = """
+SELECT customer_id, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+       min(order_date) AS first_order, max(order_date) AS last_order
+FROM (SELECT DISTINCT * FROM order_source) WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+TOP_CUSTOMERS_BY_QUANTITY_SQL = """
+WITH units AS (
+  SELECT customer_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
+  FROM (SELECT DISTINCT * FROM order_source) WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT CAST(row_number() OVER (ORDER BY units DESC, customer_id) AS INTEGER) AS rank, customer_id, units
+FROM units ORDER BY units DESC, customer_id LIMIT 10
+"""
+
+PRODUCT_MONTHLY_QUANTITY_SQL = """
+SELECT product_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+       CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT order_id) AS orders
+FROM (SELECT DISTINCT * FROM order_source) WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+ORDER_GAP_DAYS_SQL = """
+WITH rows AS (
+  SELECT customer_id, order_date,
+         epoch_ms(order_date) - epoch_ms(lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date, order_id)) AS gap_ms
+  FROM (SELECT DISTINCT * FROM order_source) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
+SELECT customer_id, count(*) AS orders, avg(gap_ms) / 86400000.0 AS avg_gap_days, max(gap_ms) / 86400000.0 AS max_gap_days
+FROM rows GROUP BY customer_id
+"""
+
+LATE_ARRIVING_ORDERS_SQL = """
+WITH rows AS (
+  SELECT order_id, order_date,
+         max(order_date) OVER (ORDER BY order_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM (SELECT DISTINCT * FROM order_source) WHERE order_id IS NOT NULL AND order_date IS NOT NULL)
+SELECT order_id, order_date, prior_max, (epoch_ms(prior_max) - epoch_ms(order_date)) / 86400000.0 AS delay_days
+FROM rows WHERE prior_max IS NOT NULL AND (epoch_ms(prior_max) - epoch_ms(order_date)) / 86400000.0 > 1
+"""
+
+HEAVY_HITTER_CUSTOMERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_source),
+c AS (SELECT customer_id, count(*) AS n FROM d GROUP BY customer_id)
+SELECT customer_id, n / (SELECT count(*) FROM d)::DOUBLE AS share FROM c
+WHERE customer_id IS NOT NULL AND n / (SELECT count(*) FROM d)::DOUBLE >= 0.01
+"""
