@@ -114,11 +114,18 @@ def late_arriving_orders(spark: SparkSession, data_dir: str, threshold_days: flo
     )
 
 
-def approx_distinct_customers_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per day from mergeable HyperLogLog++ sketches."""
+def approx_distinct_customers_per_day(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per day from mergeable HLL sketches.
+
+    Apache DataSketches HLL keeps a list of hashed coupons while a group is
+    small, so small days are counted almost exactly, and switches to a
+    fixed-size sketch (relative standard error 1.04 / sqrt(2^lg_config_k),
+    0.8% at 14) for large ones.  Sketches merge, so the map side reduces
+    each day to one sketch per task before the shuffle.
+    """
     rows = read_table(spark, data_dir, "order_source").where(F.col("order_date").isNotNull())
     return rows.groupBy(F.to_date("order_date").alias("order_day")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("bigint").alias("customers")
     )
 
 
