@@ -18,6 +18,10 @@ from pyspark.sql import types as T
 
 # The default_value text that means "the current time".
 CURRENT_TIME = "current time"
+# Precision of a decimal declared without one (Spark's default decimal precision),
+# and of a number declared without one (the widest integer number).
+DEFAULT_DECIMAL_PRECISION = 10
+DEFAULT_NUMBER_PRECISION = 38
 
 
 @dataclass(frozen=True)
@@ -45,9 +49,9 @@ class ColumnSpec:
         if t == "bigint":
             return T.LongType()
         if t == "decimal":
-            return T.DecimalType(self.precision or 10, self.scale or 0)
+            return T.DecimalType(self.precision or DEFAULT_DECIMAL_PRECISION, self.scale or 0)
         if t == "number":
-            p, s = self.precision or 38, self.scale or 0
+            p, s = self.precision or DEFAULT_NUMBER_PRECISION, self.scale or 0
             if s == 0 and p > 18:
                 return T.LongType()
             return T.DecimalType(p, s)

@@ -511,3 +511,58 @@ flagged_i AS (
   FROM first_i)
 SELECT reason, count(*) AS rows FROM flagged_i WHERE reason IS NOT NULL GROUP BY reason
 """
+
+CHURN_DATED_FOLDER_LOAD_SQL = (
+    f"SELECT {_STAGED} FROM churn_sheet WHERE sheet = 'Telco_Churn' AND starts_with(workbook, 'raw/2025/02/24/')"
+)
+
+_INFO_SKIP_FLAGGED = f"""
+WITH {_ANALYTICS_FLAGGED},
+parent AS (SELECT CustomerID FROM analytics_loaded UNION ALL SELECT CustomerID FROM flagged WHERE final_reason IS NULL),
+cand_i AS (SELECT workbook, row_num, {_INFO_SELECT} FROM churn_sheet WHERE sheet = 'Telco_Churn'),
+first_i AS (
+  SELECT *, CASE WHEN CustomerID IS NULL THEN 'not_null'
+                 WHEN {_too_long('dbo.telecom_customer_info', _INFO_TEXT)} THEN 'too_long'
+                 WHEN CustomerID NOT IN (SELECT CustomerID FROM parent) THEN 'foreign_key' END AS reason
+  FROM cand_i),
+flagged_i AS (
+  SELECT *, coalesce(reason, CASE WHEN row_number() OVER (PARTITION BY CustomerID, reason IS NULL
+                               ORDER BY workbook DESC, row_num DESC) > 1 THEN 'repeated' END) AS final_i
+  FROM first_i)
+"""
+
+CHURN_LOAD_CUSTOMER_INFO_SKIP_SQL = _INFO_SKIP_FLAGGED + """
+SELECT * EXCLUDE (workbook, row_num, reason, final_i) FROM flagged_i WHERE final_i IS NULL
+"""
+
+SUBSCRIBER_PROFILE_SQL = _INFO_SKIP_FLAGGED + """,
+a AS (SELECT CustomerID, Contract, Tenure, MonthlyCharges, Churn FROM analytics_loaded
+      UNION ALL SELECT CustomerID, Contract, Tenure, MonthlyCharges, Churn FROM flagged WHERE final_reason IS NULL)
+SELECT a.CustomerID, a.Contract, a.Tenure, a.MonthlyCharges, a.Churn, i.Country, i.State, i.City, i.ChurnScore,
+       i.CLTV, i.ChurnReason
+FROM a JOIN (SELECT * FROM flagged_i WHERE final_i IS NULL) i USING (CustomerID)
+"""
+
+CHURN_FULL_RUN_SQL = _INFO_SKIP_FLAGGED + """
+SELECT 'dbo.telecom_analytics' AS table_name, (SELECT count(*) FROM analytics_loaded) AS rows_before,
+       count(*) FILTER (WHERE final_reason IS NULL) AS rows_added,
+       count(*) FILTER (WHERE final_reason IS NOT NULL) AS rows_rejected, 'loaded' AS status
+FROM flagged
+UNION ALL
+SELECT 'dbo.telecom_customer_info', 0,
+       CASE WHEN count(*) FILTER (WHERE final_i IS NOT NULL) = 0 THEN count(*) ELSE 0 END,
+       count(*) FILTER (WHERE final_i IS NOT NULL),
+       CASE WHEN count(*) FILTER (WHERE final_i IS NOT NULL) = 0 THEN 'loaded' ELSE 'failed' END
+FROM flagged_i
+"""
+
+SINK_CLUSTERED_LAYOUT_SQL = f"""
+WITH {_ANALYTICS_FLAGGED},
+a AS (SELECT count(*) AS n FROM (SELECT CustomerID FROM analytics_loaded UNION ALL
+                                 SELECT CustomerID FROM flagged WHERE final_reason IS NULL)),
+i AS (SELECT count(*) AS n FROM churn_sheet WHERE sheet = 'Telco_Churn')
+SELECT 'CustomerID' AS layout, (SELECT n FROM a) AS rows, true AS ordered
+UNION ALL SELECT 'Churn', (SELECT n FROM a), true
+UNION ALL SELECT 'ChurnScore,ChurnValue', (SELECT n FROM i), true
+UNION ALL SELECT 'Country,State,City', (SELECT n FROM i), true
+"""

@@ -30,6 +30,7 @@ from lakeload.plans.churn import (
     data_rows,
 )
 from lakeload.plans.churn import _STAGED
+from lakeload.plans import reference_sql as _r
 from lakeload.session import read_table, run_folder
 
 FLOW_OF_TABLE = {ANALYTICS: ANALYTICS_FLOW, CUSTOMER_INFO: CUSTOMER_INFO_FLOW}
@@ -241,3 +242,74 @@ NORMALIZE_HEADERS_SQL = """
 SELECT position, source_column AS header, replace(source_column, ' ', '_') AS staged_name
 FROM column_mappings WHERE flow = 'churn_stage'
 """
+
+_DECIMAL_TARGETS = (
+    ("dbo.telecom_analytics", "MonthlyCharges", "Monthly_Charges", 10, 2),
+    ("dbo.telecom_analytics", "TotalCharges", "Total_Charges", 10, 2),
+    ("dbo.telecom_customer_info", "Latitude", "Latitude", 10, 6),
+    ("dbo.telecom_customer_info", "Longitude", "Longitude", 10, 6),
+    ("dbo.telecom_customer_info", "ChurnScore", "Churn_Score", 5, 2),
+    ("dbo.telecom_customer_info", "CLTV", "CLTV", 10, 2),
+)
+
+
+def _decimal_overflow_sql(x: str, p: int, s: int) -> str:
+    wide = f"TRY_CAST(trim({x}) AS DECIMAL(38,{s}))"
+    return f"(regexp_full_match(trim({x}), '{_r.NUMERAL}') AND ({wide} IS NULL OR abs({wide}) >= 1e{p - s}))"
+
+
+CHECK_COLUMN_BOUNDS_SQL = f"""
+WITH mapped AS (
+  SELECT t.table_name, t.column_name, m.source_column, t.max_length
+  FROM target_columns t JOIN column_mappings m
+    ON m.sink_column = t.column_name
+   AND m.flow = CASE t.table_name WHEN 'dbo.telecom_analytics' THEN 'churn_curate_analytics'
+                                  WHEN 'dbo.telecom_customer_info' THEN 'churn_curate_customer_info' END
+  WHERE t.data_type = 'varchar'),
+cells AS (
+  SELECT * FROM (SELECT * EXCLUDE (sheet) FROM churn_sheet WHERE sheet = 'Telco_Churn')
+  UNPIVOT (value FOR source_column IN ({_STAGED}))),
+text_bad AS (
+  SELECT c.workbook, c.row_num, m.table_name, m.column_name, c.value
+  FROM cells c JOIN mapped m USING (source_column) WHERE length(c.value) > m.max_length),
+num_bad AS (
+  {" UNION ALL ".join(
+      f"SELECT workbook, row_num, '{t}' AS table_name, '{c}' AS column_name, {src} AS value FROM churn_sheet "
+      f"WHERE sheet = 'Telco_Churn' AND {_decimal_overflow_sql(src, p, s)}"
+      for t, c, src, p, s in _DECIMAL_TARGETS)})
+SELECT * FROM text_bad UNION ALL SELECT * FROM num_bad
+"""
+
+CAST_FAILURE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{src}' AS column_name, count({src}) AS non_null, count(*) FILTER (WHERE {src} IS NOT NULL AND {conv} IS NULL) AS failed "
+    "FROM churn_sheet WHERE sheet = 'Telco_Churn'"
+    for src, conv in (
+        ("Senior_Citizen", _r.boolean("Senior_Citizen")),
+        ("Tenure_Months", _r.integer("Tenure_Months")),
+        ("Monthly_Charges", _r.decimal("Monthly_Charges", 10, 2)),
+        ("Total_Charges", _r.decimal("Total_Charges", 10, 2)),
+        ("Count", _r.integer("Count")),
+        ("Latitude", _r.decimal("Latitude", 10, 6)),
+        ("Longitude", _r.decimal("Longitude", 10, 6)),
+        ("Churn_Value", _r.integer("Churn_Value")),
+        ("Churn_Score", _r.decimal("Churn_Score", 5, 2)),
+        ("CLTV", _r.decimal("CLTV", 10, 2)),
+    )
+)
+
+CREATE_TYPED_TABLES_SQL = """
+SELECT table_name, position, column_name,
+       CASE data_type WHEN 'varchar' THEN 'string' WHEN 'bit' THEN 'boolean' WHEN 'int' THEN 'int'
+            WHEN 'decimal' THEN 'decimal(' || coalesce(numeric_precision, 10) || ',' || coalesce(numeric_scale, 0) || ')'
+            WHEN 'number' THEN CASE WHEN coalesce(numeric_scale, 0) = 0 AND coalesce(numeric_precision, 38) > 18 THEN 'bigint'
+                                    ELSE 'decimal(' || coalesce(numeric_precision, 38) || ',' || coalesce(numeric_scale, 0) || ')' END
+            WHEN 'float' THEN 'double' WHEN 'date' THEN 'date'
+            WHEN 'datetime' THEN CASE WHEN default_value = 'current time' THEN 'timestamp' ELSE 'timestamp_ntz' END
+       END AS spark_type,
+       NOT primary_key AS nullable
+FROM target_columns
+"""
+
+APPLY_COLUMN_DEFAULTS_SQL = """
+SELECT * EXCLUDE (LoadDate), TIMESTAMPTZ '2025-03-01 00:00:00+00' AS LoadDate FROM analytics_loaded
+"""

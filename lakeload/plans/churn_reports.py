@@ -347,3 +347,20 @@ SELECT service, value, count(*) AS subscribers, count(*) FILTER (WHERE churned)
        (count(*) FILTER (WHERE churned))::DOUBLE / count(*) AS churn_rate
 FROM stacked GROUP BY service, value
 """
+
+SUBSCRIBER_CHANGES_SQL = f"""
+WITH {_SUBS},
+j AS (SELECT b.*, a.Tenure AS o_tenure, a.Contract AS o_contract, a.InternetService AS o_internet,
+             a.MonthlyCharges AS o_monthly, a.TotalCharges AS o_total, a.Churn AS o_churn
+      FROM base b JOIN analytics_loaded a USING (CustomerID)),
+c AS (
+  SELECT CustomerID, list_sort(list_filter([
+      CASE WHEN Churn_Label IS DISTINCT FROM o_churn THEN 'Churn' END,
+      CASE WHEN Contract IS DISTINCT FROM o_contract THEN 'Contract' END,
+      CASE WHEN Internet_Service IS DISTINCT FROM o_internet THEN 'InternetService' END,
+      CASE WHEN monthly IS DISTINCT FROM o_monthly THEN 'MonthlyCharges' END,
+      CASE WHEN tenure IS DISTINCT FROM o_tenure THEN 'Tenure' END,
+      CASE WHEN total_charges IS DISTINCT FROM o_total THEN 'TotalCharges' END], lambda x: x IS NOT NULL)) AS changed
+  FROM j)
+SELECT * FROM c WHERE len(changed) > 0
+"""

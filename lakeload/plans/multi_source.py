@@ -427,3 +427,25 @@ SELECT src_file, landed_at, count(*) AS lines,
        min({_r.iso_date('order_date')}) AS min_order_date, max({_r.iso_date('order_date')}) AS max_order_date
 FROM order_rows GROUP BY src_file, landed_at
 """
+
+MULTI_SOURCE_LOAD_SQL = _CUSTOMER_FLAGGED + f""",
+c AS (SELECT count(*) FILTER (WHERE final_reason IS NOT NULL) AS bad, count(*) AS n FROM flagged),
+o AS (SELECT count(*) FILTER (WHERE final_reason IS NOT NULL) AS bad, count(*) AS n
+      FROM ({_ORDER_FLAGGED} SELECT * FROM flagged))
+SELECT 'wh.customers' AS table_name, CASE WHEN bad = 0 THEN 'loaded' ELSE 'failed' END AS status,
+       CASE WHEN bad = 0 THEN n ELSE 0 END AS rows_loaded, bad AS rows_rejected FROM c
+UNION ALL
+SELECT 'wh.orders',
+       CASE WHEN (SELECT bad FROM c) > 0 THEN 'not_run' WHEN bad = 0 THEN 'loaded' ELSE 'failed' END,
+       CASE WHEN (SELECT bad FROM c) = 0 AND bad = 0 THEN n ELSE 0 END,
+       CASE WHEN (SELECT bad FROM c) > 0 THEN 0 ELSE bad END
+FROM o
+"""
+
+CUSTOMER_REVENUE_SQL = _ORDER_FLAGGED + f""",
+cust AS (SELECT * FROM ({CUSTOMERS_UPSERT_SQL})),
+per AS (SELECT CUSTOMER_ID, count(*) AS orders, sum(TOTAL_AMOUNT) AS revenue FROM flagged
+        WHERE final_reason IS NULL AND CUSTOMER_ID IS NOT NULL GROUP BY 1)
+SELECT per.CUSTOMER_ID, cust.FIRST_NAME, cust.LAST_NAME, per.orders, per.revenue
+FROM per JOIN cust USING (CUSTOMER_ID)
+"""

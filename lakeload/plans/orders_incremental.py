@@ -334,3 +334,24 @@ ORDERS_DIM_DUPLICATE_AUDIT_SQL = """
 SELECT order_id, customer_id, product_id, quantity, order_date, count(*) AS copies
 FROM orders_dim GROUP BY ALL HAVING count(*) > 1
 """
+
+INCREMENTAL_DAILY_REPLAY_SQL = """
+WITH m0 AS (SELECT max(order_date) AS m FROM orders_dim),
+days AS (
+  SELECT CAST(unnest(generate_series(CAST((SELECT m FROM m0) AS DATE) + 1,
+                                     (SELECT max(CAST(order_date AS DATE)) FROM order_source), INTERVAL 1 DAY)) AS DATE) AS run_day),
+b AS (
+  SELECT run_day,
+    (SELECT max(order_id) FROM order_source WHERE order_date >= (SELECT m FROM m0) AND order_date < run_day + INTERVAL 1 DAY) AS b_now,
+    CASE WHEN run_day > CAST((SELECT m FROM m0) AS DATE) + 1 THEN
+      (SELECT max(order_id) FROM order_source WHERE order_date >= (SELECT m FROM m0) AND order_date < run_day) END AS b_prev
+  FROM days),
+mk AS (
+  SELECT run_day, b_now,
+         greatest((SELECT m FROM m0),
+                  coalesce((SELECT max(order_date) FROM order_source WHERE order_id <= b_prev), (SELECT m FROM m0))) AS mark_before
+  FROM b)
+SELECT run_day, mark_before,
+       (SELECT count(*) FROM order_source s WHERE s.order_id <= mk.b_now AND s.order_date > mk.mark_before) AS rows_added
+FROM mk
+"""

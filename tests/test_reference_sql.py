@@ -55,6 +55,19 @@ CASES = {
     "monthly_revenue": (ms.monthly_revenue, ms.MONTHLY_REVENUE_SQL),
     "order_customer_orphans": (ms.order_customer_orphans, ms.ORDER_CUSTOMER_ORPHANS_SQL),
     "order_rows_file_manifest": (ms.order_rows_file_manifest, ms.ORDER_ROWS_FILE_MANIFEST_SQL),
+    "check_column_bounds": (churn_checks.check_column_bounds, churn_checks.CHECK_COLUMN_BOUNDS_SQL),
+    "cast_failure_profile": (churn_checks.cast_failure_profile, churn_checks.CAST_FAILURE_PROFILE_SQL),
+    "create_typed_tables": (churn_checks.create_typed_tables, churn_checks.CREATE_TYPED_TABLES_SQL),
+    "apply_column_defaults": (churn_checks.apply_column_defaults, churn_checks.APPLY_COLUMN_DEFAULTS_SQL),
+    "subscriber_changes": (cr.subscriber_changes, cr.SUBSCRIBER_CHANGES_SQL),
+    "churn_dated_folder_load": (churn.churn_dated_folder_load, churn.CHURN_DATED_FOLDER_LOAD_SQL),
+    "churn_load_customer_info_skip": (churn.churn_load_customer_info_skip, churn.CHURN_LOAD_CUSTOMER_INFO_SKIP_SQL),
+    "subscriber_profile": (churn.subscriber_profile, churn.SUBSCRIBER_PROFILE_SQL),
+    "churn_full_run": (churn.churn_full_run, churn.CHURN_FULL_RUN_SQL),
+    "sink_clustered_layout": (churn.sink_clustered_layout, churn.SINK_CLUSTERED_LAYOUT_SQL),
+    "multi_source_load": (ms.multi_source_load, ms.MULTI_SOURCE_LOAD_SQL),
+    "customer_revenue": (ms.customer_revenue, ms.CUSTOMER_REVENUE_SQL),
+    "incremental_daily_replay": (oi.incremental_daily_replay, oi.INCREMENTAL_DAILY_REPLAY_SQL),
 }
 
 
