@@ -10,16 +10,17 @@ literal comparison that Spark pushes into the Parquet or JDBC scan.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.operators.mapping import align_to, quoted
-from lakeload.operators.quality import count_rows
 from lakeload.sinks.tables import ParquetTable
 
 
@@ -49,6 +50,7 @@ def newer_than(df: DataFrame, column: str, mark: str | None) -> DataFrame:
 class IncrementalResult:
     mark: Any
     rows_added: int
+    new_mark: Any = None
 
 
 def incremental_load(
@@ -56,17 +58,46 @@ def incremental_load(
     target: ParquetTable,
     column: str,
     columns: Sequence[str] | None = None,
+    mark: str | None | object = ...,
 ) -> IncrementalResult:
     """Append the source rows newer than the target's mark.
 
     ``columns`` are the source columns copied (all shared columns by
-    default); the rest of the target's columns are NULL.  Returns the mark
-    used and the number of rows appended.
+    default); the rest of the target's columns are NULL.  The mark is
+    looked up in the target unless the caller, as the only writer, passes
+    the mark it already knows.  Returns the mark used, the number of rows
+    appended and the mark after the append (observed while writing, so the
+    target is not read again).
     """
-    mark = mark_text(target.read(), column)
+    if mark is ...:
+        mark = mark_text(target.read(), column)
     new = newer_than(source, column, mark)
     if columns is not None:
         new = new.select(*[quoted(c) for c in columns])
-    counted, rows = count_rows(align_to(new, target.schema))
-    target.append(counted)
-    return IncrementalResult(mark, int(rows.get["rows"]))
+    aligned = align_to(new, target.schema)
+    obs = Observation("incremental")
+    observed = aligned.observe(
+        obs, F.count(F.lit(1)).alias("rows"), F.max(quoted(column)).cast(T.StringType()).alias("top")
+    )
+    target.append(observed)
+    metrics = obs.get
+    top = metrics["top"]
+    after = mark if top is None else (top if mark is None else max_text(mark, top, source.schema[column].dataType))
+    return IncrementalResult(mark, int(metrics["rows"]), after)
+
+
+def _value(text: str, data_type: T.DataType):
+    if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
+        return dt.datetime.fromisoformat(text)
+    if isinstance(data_type, T.DateType):
+        return dt.date.fromisoformat(text)
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return int(text)
+    if isinstance(data_type, (T.DecimalType, T.FloatType, T.DoubleType)):
+        return Decimal(text)
+    return text
+
+
+def max_text(a: str, b: str, data_type: T.DataType) -> str:
+    """The greater of two mark texts, compared as values of ``data_type``."""
+    return a if _value(a, data_type) >= _value(b, data_type) else b

@@ -248,6 +248,38 @@ def orders_skip_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def _reject_log(spark, data_dir, which: str) -> DataFrame:
+    contracts, cmap, omap = _setup(spark, data_dir)
+    name, mapping, lines = (
+        (CUSTOMERS, cmap, landed_customers(spark, data_dir))
+        if which == "customers"
+        else (ORDERS, omap, landed_orders(spark, data_dir))
+    )
+    root = run_folder(spark, f"multi-{which}-rejects")
+    target = ParquetTable(spark, f"{root}/{name}").create(contracts[name].schema)
+    result = load_lines(lines, mapping, contracts[name], target, on_error="skip", run_root=root, step=which)
+    key = contracts[name].key[0]
+    schema = "src_file string, line_no int, key_text string, reason string"
+    if not result.rows_rejected:
+        return spark.createDataFrame([], schema)
+    log_rows = spark.read.parquet(f"{root}/rejects/{which}")
+    source_key = {"customers": "customer_id", "orders": "order_id"}[which]
+    raw = first_deliveries(lines).select("src_file", "landed_at", "line_no", F.col(source_key).alias("key_text"))
+    return log_rows.join(raw, ["src_file", "landed_at", "line_no"], "left").select(
+        "src_file", "line_no", "key_text", "reason"
+    )
+
+
+def orders_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed order line the skipping load set aside: file, line, order id text and reason."""
+    return _reject_log(spark, data_dir, "orders")
+
+
+def customers_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed customer line the skipping load set aside: file, line, customer id text and reason."""
+    return _reject_log(spark, data_dir, "customers")
+
+
 def multi_source_orders_skip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse orders table after a load that skips incompatible lines."""
     return orders_skip_loaded(spark, data_dir)
@@ -449,3 +481,11 @@ per AS (SELECT CUSTOMER_ID, count(*) AS orders, sum(TOTAL_AMOUNT) AS revenue FRO
 SELECT per.CUSTOMER_ID, cust.FIRST_NAME, cust.LAST_NAME, per.orders, per.revenue
 FROM per JOIN cust USING (CUSTOMER_ID)
 """
+
+ORDERS_REJECT_LOG_SQL = _ORDER_FLAGGED + """
+SELECT src_file, line_no, raw_order AS key_text, final_reason AS reason FROM flagged WHERE final_reason IS NOT NULL
+"""
+
+CUSTOMERS_REJECT_LOG_SQL = _CUSTOMER_FLAGGED + """
+SELECT src_file, line_no, raw_id AS key_text, final_reason AS reason FROM flagged WHERE final_reason IS NOT NULL
+"""

@@ -239,18 +239,26 @@ def incremental_daily_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     if last_day is None:
         return spark.createDataFrame([], "run_day date, mark_before timestamp_ntz, rows_added bigint")
     first_day = (dt.date.fromisoformat(m0[:10]) + dt.timedelta(days=1)) if m0 else min(per_day)
-    out = []
     visible = None
-    day = first_day
     for d in sorted(per_day):
         if d < first_day:
             visible = per_day[d] if visible is None else max(visible, per_day[d])
+    # Rows up to the id a run has seen are loaded or at most its mark, so each
+    # run reads only the ids that became visible since the run before.  The
+    # mark is carried from the rows each run appends (one writer).
+    out, mark, seen_before, day = [], m0, None, first_day
     while day <= last_day:
         if day in per_day:
             visible = per_day[day] if visible is None else max(visible, per_day[day])
-        seen = source.where(F.col("order_id") <= F.lit(visible)) if visible is not None else source.where(F.lit(False))
-        result = incremental_load(seen, target, MARK_COLUMN, COPIED)
-        out.append((day, result.mark, result.rows_added))
+        if visible is None or visible == seen_before:
+            out.append((day, mark, 0))
+        else:
+            seen = source.where(F.col("order_id") <= F.lit(visible))
+            if seen_before is not None:
+                seen = seen.where(F.col("order_id") > F.lit(seen_before))
+            result = incremental_load(seen, target, MARK_COLUMN, COPIED, mark=mark)
+            out.append((day, mark, result.rows_added))
+            mark, seen_before = result.new_mark, visible
         day += dt.timedelta(days=1)
     rows = spark.createDataFrame(out, "run_day date, mark_before string, rows_added bigint")
     return rows.select("run_day", F.col("mark_before").cast(T.TimestampNTZType()).alias("mark_before"), "rows_added")

@@ -68,6 +68,8 @@ CASES = {
     "multi_source_load": (ms.multi_source_load, ms.MULTI_SOURCE_LOAD_SQL),
     "customer_revenue": (ms.customer_revenue, ms.CUSTOMER_REVENUE_SQL),
     "incremental_daily_replay": (oi.incremental_daily_replay, oi.INCREMENTAL_DAILY_REPLAY_SQL),
+    "orders_reject_log": (ms.orders_reject_log, ms.ORDERS_REJECT_LOG_SQL),
+    "customers_reject_log": (ms.customers_reject_log, ms.CUSTOMERS_REJECT_LOG_SQL),
 }
 
 
