@@ -22,14 +22,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.contracts import TableContract
 from lakeload.operators.dedupe import survivor_order
 from lakeload.operators.mapping import quoted
-from lakeload.sinks.files import bulk_load, write_rejects
+from lakeload.sinks.files import write_rejects
 from lakeload.sinks.tables import ParquetTable
 
 REASON = "reason"
@@ -161,14 +161,21 @@ def load(
 
     ``on_error='skip'`` appends the rows that pass and logs the others;
     ``on_error='fail'`` validates every row first and raises
-    :class:`LoadRejected` with counts per reason, writing nothing.  The
-    flagged rows are checkpointed before anything is written, so a
+    :class:`LoadRejected` with counts per reason, writing nothing to the
+    target.  The flagged rows are fixed before anything is written, so a
     recomputation after the append cannot see the appended rows as already
-    loaded.  Counts come from one small aggregate (one row per reason).
+    loaded: with ``staging_path`` they are staged there as Parquet (the
+    per-run staging folder of a bulk load, read back for the one append),
+    otherwise checkpointed.  Counts come from one small aggregate (one row
+    per reason).
     """
     if on_error not in ("fail", "skip"):
         raise ValueError("on_error must be 'fail' or 'skip'")
-    fixed = flagged.checkpoint(eager=True)
+    if staging_path is not None:
+        flagged.write.mode("errorifexists").parquet(staging_path)
+        fixed = flagged.sparkSession.read.parquet(staging_path)
+    else:
+        fixed = flagged.checkpoint(eager=True)
     counts = {r[REASON]: r["n"] for r in fixed.groupBy(REASON).agg(F.count(F.lit(1)).alias("n")).collect()}
     accepted_n = counts.pop(None, 0)
     rejected_n = sum(counts.values())
@@ -176,17 +183,16 @@ def load(
     if on_error == "fail" and rejected_n:
         raise LoadRejected(table_name, counts)
     data_cols = list(columns) if columns is not None else [c for c in fixed.columns if c != REASON and c not in lineage]
-    accepted = fixed.where(F.col(REASON).isNull()).select(*[quoted(c) for c in data_cols])
-    if staging_path is not None:
-        bulk_load(accepted, target, staging_path)
-    else:
-        target.append(accepted)
+    target.append(fixed.where(F.col(REASON).isNull()).select(*[quoted(c) for c in data_cols]))
     if rejected_n and reject_log is not None:
         write_rejects(fixed.where(F.col(REASON).isNotNull()), reject_log, run_id, step, lineage=lineage)
     return LoadResult(table_name, "loaded", read_n, accepted_n, rejected_n, counts)
 
 
-def count_rows(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
-    """Attach a row counter that fills in when ``df`` is next written, avoiding a second scan."""
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+def row_count(written: DataFrame) -> int:
+    """Rows of a dataset just written as Parquet, for the run log.
+
+    Counting a Parquet scan with no filter reads only the row counts in the
+    file footers, so the log costs no second pass over the data.
+    """
+    return written.count()

@@ -30,17 +30,16 @@ from lakeload.operators.mapping import (
     staged_names,
 )
 from lakeload.operators.quality import (
-    REASON,
     LoadRejected,
     LoadResult,
-    count_rows,
+    row_count,
     flag_rejects,
     load,
     null_in,
     too_long,
 )
 from lakeload.session import read_table, run_folder
-from lakeload.sinks.files import write_curated, write_staging
+from lakeload.sinks.files import layout_report, write_clustered, write_curated, write_staging
 from lakeload.sinks.tables import ParquetTable
 from lakeload.sources.files import read_parquet
 
@@ -109,10 +108,10 @@ def stage(rows: DataFrame, headers: list[str], lineage: tuple[str, str] = ("work
 
 def stage_raw(rows: DataFrame, headers: list[str], staging_path: str) -> DataFrame:
     """Land data rows as all-text Snappy Parquet and return them as read back."""
-    staged, counter = count_rows(stage(rows, headers))
-    write_staging(staged, staging_path)
-    log.info("staged %s rows into %s", counter.get["rows"], staging_path)
-    return read_parquet(rows.sparkSession, staging_path)
+    write_staging(stage(rows, headers), staging_path)
+    staged = read_parquet(rows.sparkSession, staging_path)
+    log.info("staged %s rows into %s", row_count(staged), staging_path)
+    return staged
 
 
 def curate(staged: DataFrame, mapping: list[ColumnMapping], at: dt.datetime | None) -> DataFrame:
@@ -125,16 +124,11 @@ def curate(staged: DataFrame, mapping: list[ColumnMapping], at: dt.datetime | No
 def curate_to(spark: SparkSession, staging_path: str, mapping: list[ColumnMapping], at, curated_path: str) -> DataFrame:
     """Read staging (an error if it is missing), curate, and replace the curated dataset."""
     staged = read_parquet(spark, staging_path)
-    curated, counter = count_rows(curate(staged, mapping, at))
-    write_curated(curated, curated_path)
-    log.info("curated %s rows into %s", counter.get["rows"], curated_path)
+    log.info("read %s staged rows from %s", row_count(staged), staging_path)
+    write_curated(curate(staged, mapping, at), curated_path)
     return read_parquet(spark, curated_path, glob=PART_FILES)
 
 
-def target_columns_of(contract: TableContract) -> list[str]:
-    return contract.column_names
-
-
 def flag_for_load(
     candidates: DataFrame,
     contract: TableContract,
@@ -183,6 +177,7 @@ def load_curated(
         run_id=run_id,
         step=step,
         lineage=LINEAGE,
+        staging_path=f"{curated_path}-load-{step}-{run_id}",
     )
 
 
@@ -256,8 +251,6 @@ def run_churn(
 
 # -- queries over the given tables --------------------------------------------
 
-STAGED_SCHEMA_NOTE = "33 text columns named by the workbook headers"
-
 
 def _sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "churn_sheet")
@@ -406,8 +399,6 @@ def subscriber_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write four lookup-ordered copies of the loaded tables and verify each."""
-    from lakeload.sinks.files import layout_report, write_clustered
-
     analytics, inputs, run, _ = _analytics_loaded(spark, data_dir)
     curate_to(spark, run.staging, inputs.customer_info_mapping, DEFAULT_AT, run.curated_customer_info)
     a = analytics.read().select(*inputs.analytics.column_names)

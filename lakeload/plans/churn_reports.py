@@ -9,7 +9,7 @@ or small ranking over that base.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -237,7 +237,9 @@ def churn_propensity_model(spark: SparkSession, data_dir: str, holdout_every: in
     data = with_global_position(base.select(*cols), [F.col(KEY)])
     holdout = (F.col("position") % holdout_every) == 0
     train, test = data.where(~holdout), data.where(holdout)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in MODEL_CATEGORIES]
+    indexer = StringIndexer(
+        inputCols=list(MODEL_CATEGORIES), outputCols=[f"{c}_ix" for c in MODEL_CATEGORIES], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in MODEL_CATEGORIES], outputCols=[f"{c}_oh" for c in MODEL_CATEGORIES],
         handleInvalid="keep",
@@ -247,7 +249,7 @@ def churn_propensity_model(spark: SparkSession, data_dir: str, holdout_every: in
     scaler = StandardScaler(inputCol="num_raw", outputCol="num", withMean=True, withStd=True)
     assemble = VectorAssembler(inputCols=[f"{c}_oh" for c in MODEL_CATEGORIES] + ["num"], outputCol="features")
     lr = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)
-    model = Pipeline(stages=[*indexers, encoder, assemble_num, scaler, assemble, lr]).fit(train)
+    model = Pipeline(stages=[indexer, encoder, assemble_num, scaler, assemble, lr]).fit(train)
     scored = model.transform(test)
     return scored.select(KEY, vector_to_array("probability")[1].alias("churn_probability"))
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from lakeload.contracts import TableContract, load_contracts
 from lakeload.functions.casts import convert, to_long
 from lakeload.operators.dedupe import merge_latest, pick_per_key
 from lakeload.operators.mapping import ColumnMapping, mappings_from_table, quoted, require_columns
-from lakeload.operators.quality import REASON, LoadRejected, LoadResult, beyond, flag_rejects, load, null_in
+from lakeload.operators.quality import LoadRejected, LoadResult, flag_rejects, load, null_in
 from lakeload.plans import reference_sql as _r
 from lakeload.session import read_table, run_folder
 from lakeload.sinks.tables import ParquetTable
@@ -354,8 +354,6 @@ def order_rows_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     per_delivery = lines.groupBy("src_file", "landed_at").agg(
         F.count(F.lit(1)).alias("lines"), F.min(day).alias("min_order_date"), F.max(day).alias("max_order_date")
     )
-    from pyspark.sql import Window
-
     nth = F.row_number().over(Window.partitionBy("src_file").orderBy("landed_at"))
     return per_delivery.select(
         "src_file", "landed_at", "lines", nth.cast("int").alias("delivery"), "min_order_date", "max_order_date"
