@@ -19,6 +19,7 @@ it is shuffled; adaptive execution splits skewed join partitions.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -34,6 +35,8 @@ from lakeload.sinks.tables import ParquetTable
 
 REASON = "reason"
 
+log = logging.getLogger("lakeload.load")
+
 
 def null_in(columns: Sequence[str]) -> Column:
     """True when any of ``columns`` is NULL."""
@@ -180,6 +183,7 @@ def load(
     accepted_n = counts.pop(None, 0)
     rejected_n = sum(counts.values())
     read_n = accepted_n + rejected_n
+    log.info("%s %s: read %d, accepted %d, rejected %d %s", step or "load", table_name, read_n, accepted_n, rejected_n, counts)
     if on_error == "fail" and rejected_n:
         raise LoadRejected(table_name, counts)
     data_cols = list(columns) if columns is not None else [c for c in fixed.columns if c != REASON and c not in lineage]

@@ -39,7 +39,7 @@ from lakeload.operators.quality import (
     too_long,
 )
 from lakeload.session import read_table, run_folder
-from lakeload.sinks.files import layout_report, write_clustered, write_curated, write_staging
+from lakeload.sinks.files import layout_report, same_rows, write_clustered, write_curated, write_staging
 from lakeload.sinks.tables import ParquetTable
 from lakeload.sources.files import read_parquet
 
@@ -96,13 +96,16 @@ def data_rows(sheet_rows: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
 
 def stage(rows: DataFrame, headers: list[str], lineage: tuple[str, str] = ("workbook", "row_num")) -> DataFrame:
     """The staging projection: the sheet's columns, named by their headers with
-    spaces as underscores, in header order, values unchanged, plus lineage."""
+    spaces as underscores, in header order, values unchanged, plus lineage.
+
+    Every staged column is text, the lineage (workbook path, sheet row) too.
+    """
     names = staged_names(headers)
     rows = normalize_headers(rows)
     return rows.select(
         *[quoted(n).cast(T.StringType()).alias(n) for n in names],
-        quoted(lineage[0]).alias(LINEAGE[0]),
-        quoted(lineage[1]).alias(LINEAGE[1]),
+        quoted(lineage[0]).cast(T.StringType()).alias(LINEAGE[0]),
+        quoted(lineage[1]).cast(T.StringType()).alias(LINEAGE[1]),
     )
 
 
@@ -115,9 +118,14 @@ def stage_raw(rows: DataFrame, headers: list[str], staging_path: str) -> DataFra
 
 
 def curate(staged: DataFrame, mapping: list[ColumnMapping], at: dt.datetime | None) -> DataFrame:
-    """One select: keep, rename and convert the mapped columns, stamp the load time."""
-    return with_load_date(apply_mapping(staged, mapping, keep=LINEAGE), at).select(
-        *[m.sink for m in mapping], "LoadDate", *LINEAGE
+    """One select: keep, rename and convert the mapped columns, stamp the load time.
+
+    The sheet row number of the lineage becomes an integer again, so that
+    rows order by it numerically.
+    """
+    curated = with_load_date(apply_mapping(staged, mapping, keep=LINEAGE), at)
+    return curated.select(
+        *[m.sink for m in mapping], "LoadDate", LINEAGE[0], F.col(LINEAGE[1]).cast(T.IntegerType()).alias(LINEAGE[1])
     )
 
 
@@ -414,6 +422,8 @@ def sink_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         path = f"{run.root}/clustered/copy{n}"
         order = [c for c in by if c not in folders] or [KEY]
         write_clustered(df, path, order, partition_by=folders)
+        if not same_rows(df, spark.read.schema(df.schema).parquet(path)):
+            raise AssertionError(f"copy {path} does not read back equal to its input")
         rows, ordered = layout_report(spark, path, by, df.schema)
         out.append((",".join(by), rows, ordered))
     return spark.createDataFrame(out, "layout string, rows bigint, ordered boolean")

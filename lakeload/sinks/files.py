@@ -77,6 +77,20 @@ def write_clustered(
     writer.parquet(path)
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two frames hold the same rows, repeats included (a multiset comparison).
+
+    Both sides are counted per distinct row and the counts compared, so the
+    check is two aggregations and one join, whatever the number of repeats.
+    """
+    cols = a.columns
+    ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    cb = b.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    cond = [ca[c].eqNullSafe(cb[c]) for c in cols]
+    joined = ca.join(cb, cond, "full_outer")
+    return joined.where(~F.col("_n").eqNullSafe(F.col("_m"))).isEmpty()
+
+
 def layout_report(spark: SparkSession, path: str, by: Sequence[str], schema: T.StructType) -> tuple[int, bool]:
     """Rows read back from a clustered copy, and whether its layout holds.
 
