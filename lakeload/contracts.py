@@ -109,7 +109,7 @@ class TableContract:
 
 def load_contracts(declarations: DataFrame) -> dict[str, TableContract]:
     """Read every table contract from a declaration table."""
-    rows = declarations.orderBy("table_name", "position").collect()
+    rows = sorted(declarations.collect(), key=lambda r: (r["table_name"], r["position"]))
     tables: dict[str, list[ColumnSpec]] = {}
     for r in rows:
         tables.setdefault(r["table_name"], []).append(

@@ -89,15 +89,17 @@ class ColumnMapping:
 
 
 def mappings_from_table(
-    mappings: DataFrame, flow: str, contract: TableContract | None = None
+    mappings: DataFrame | Sequence, flow: str, contract: TableContract | None = None
 ) -> list[ColumnMapping]:
-    """Read one flow's ordered column list from a mapping table.
+    """Read one flow's ordered column list from a mapping table (a DataFrame, or
+    its rows already collected, since the table is small and fixed).
 
     With a contract, the sink type is the declared type of the sink column,
     which is the authority on widths and precision; otherwise the mapping's
     own type name is used.
     """
-    rows = mappings.where(F.col("flow") == flow).orderBy("position").collect()
+    all_rows = mappings.collect() if isinstance(mappings, DataFrame) else mappings
+    rows = sorted((r for r in all_rows if r["flow"] == flow), key=lambda r: r["position"])
     if not rows:
         raise KeyError(f"no column mapping for flow {flow!r}")
     out = []

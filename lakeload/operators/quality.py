@@ -176,7 +176,7 @@ def load(
         raise ValueError("on_error must be 'fail' or 'skip'")
     if staging_path is not None:
         flagged.write.mode("errorifexists").parquet(staging_path)
-        fixed = flagged.sparkSession.read.parquet(staging_path)
+        fixed = flagged.sparkSession.read.schema(flagged.schema).parquet(staging_path)
     else:
         fixed = flagged.checkpoint(eager=True)
     counts = {r[REASON]: r["n"] for r in fixed.groupBy(REASON).agg(F.count(F.lit(1)).alias("n")).collect()}

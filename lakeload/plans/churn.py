@@ -72,6 +72,7 @@ class ChurnInputs:
     @classmethod
     def from_tables(cls, target_columns: DataFrame, column_mappings: DataFrame) -> "ChurnInputs":
         contracts = load_contracts(target_columns)
+        column_mappings = column_mappings.collect()
         stage = mappings_from_table(column_mappings, STAGE_FLOW)
         return cls(
             headers=[m.source for m in stage],
@@ -111,8 +112,9 @@ def stage(rows: DataFrame, headers: list[str], lineage: tuple[str, str] = ("work
 
 def stage_raw(rows: DataFrame, headers: list[str], staging_path: str) -> DataFrame:
     """Land data rows as all-text Snappy Parquet and return them as read back."""
-    write_staging(stage(rows, headers), staging_path)
-    staged = read_parquet(rows.sparkSession, staging_path)
+    staged = stage(rows, headers)
+    write_staging(staged, staging_path)
+    staged = rows.sparkSession.read.schema(staged.schema).parquet(staging_path)
     log.info("staged %s rows into %s", row_count(staged), staging_path)
     return staged
 
@@ -133,8 +135,9 @@ def curate_to(spark: SparkSession, staging_path: str, mapping: list[ColumnMappin
     """Read staging (an error if it is missing), curate, and replace the curated dataset."""
     staged = read_parquet(spark, staging_path)
     log.info("read %s staged rows from %s", row_count(staged), staging_path)
-    write_curated(curate(staged, mapping, at), curated_path)
-    return read_parquet(spark, curated_path, glob=PART_FILES)
+    curated = curate(staged, mapping, at)
+    write_curated(curated, curated_path)
+    return spark.read.schema(curated.schema).option("pathGlobFilter", PART_FILES).parquet(curated_path)
 
 
 def flag_for_load(

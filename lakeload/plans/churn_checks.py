@@ -48,6 +48,7 @@ def _stacked(df: DataFrame, pairs: list[tuple[str, str, str]], keep: list[str])
 
 def column_targets(inputs_mappings: DataFrame, contracts) -> list[tuple[str, str, str]]:
     """(target table, target column, sheet column) for every mapped churn column."""
+    inputs_mappings = inputs_mappings.collect()
     out = []
     for table, flow in FLOW_OF_TABLE.items():
         for m in mappings_from_table(inputs_mappings, flow, contracts[table]):

@@ -131,7 +131,7 @@ TEXT_ORDERS = ("order_id", "customer_id", "product_id", "quantity", "order_date"
 
 def _setup(spark, data_dir):
     contracts = load_contracts(read_table(spark, data_dir, "target_columns"))
-    mappings = read_table(spark, data_dir, "column_mappings")
+    mappings = read_table(spark, data_dir, "column_mappings").collect()
     return (
         contracts,
         mappings_from_table(mappings, CUSTOMERS_FLOW, contracts[CUSTOMERS]),

@@ -29,6 +29,8 @@ class ParquetTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
+        # The table's schema once known, so later reads need no footer scan.
+        self._known_schema: T.StructType | None = None
 
     # -- storage -------------------------------------------------------------
     def _fs(self):
@@ -58,9 +60,13 @@ class ParquetTable:
 
     def _read_parts(self, path: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read.option("pathGlobFilter", "*.parquet")
+        schema = schema or self._known_schema
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        df = reader.parquet(path)
+        if self._known_schema is None:
+            self._known_schema = df.schema
+        return df
 
     # -- API -----------------------------------------------------------------
     def exists(self) -> bool:
@@ -70,6 +76,7 @@ class ParquetTable:
         """Create the table empty with ``schema``; an existing table is left as it is."""
         if not self.exists():
             self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self._path(0))
+            self._known_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
         return self
 
     def read(self) -> DataFrame:
@@ -121,4 +128,6 @@ class ParquetTable:
         aligned = self._aligned(df) if self.exists() else df
         nxt = 1 if current is None else current + 1
         aligned.write.mode("errorifexists").parquet(self._path(nxt))
+        if self._known_schema is None:
+            self._known_schema = aligned.schema
         return nxt
