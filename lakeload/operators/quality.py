@@ -145,6 +145,7 @@ class LoadResult:
     rows_accepted: int
     rows_rejected: int
     reasons: dict[str, int] = field(default_factory=dict)
+    reject_log: str | None = None
 
 
 def load(
@@ -190,7 +191,7 @@ def load(
     target.append(fixed.where(F.col(REASON).isNull()).select(*[quoted(c) for c in data_cols]))
     if rejected_n and reject_log is not None:
         write_rejects(fixed.where(F.col(REASON).isNotNull()), reject_log, run_id, step, lineage=lineage)
-    return LoadResult(table_name, "loaded", read_n, accepted_n, rejected_n, counts)
+    return LoadResult(table_name, "loaded", read_n, accepted_n, rejected_n, counts, reject_log)
 
 
 def row_count(written: DataFrame) -> int:

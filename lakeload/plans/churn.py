@@ -214,6 +214,10 @@ class ChurnRun:
     def rejects(self) -> str:
         return f"{self.root}/logs/rejects"
 
+    @property
+    def customer_info_rejects(self) -> str:
+        return f"{self.root}/logs/rejects_customer_info"
+
     def analytics_table(self, spark: SparkSession, seed: str | None) -> ParquetTable:
         return ParquetTable(spark, f"{self.root}/sql/telecom_analytics", seed=seed)
 
@@ -363,9 +367,10 @@ def _customer_info_load(spark, data_dir, on_error: str, at=DEFAULT_AT):
     target = run.customer_info_table(spark, inputs.customer_info)
     result = load_curated(
         spark, run.curated_customer_info, inputs.customer_info, target,
-        on_error=on_error, reject_log=run.rejects + "_customer_info", run_id="run-1",
+        on_error=on_error, reject_log=run.customer_info_rejects, run_id="run-1",
         step="load_customer_info", parent=parent,
     )
+    result.reject_log = run.customer_info_rejects
     return parent, target, inputs, result
 
 
@@ -388,6 +393,21 @@ def churn_load_customer_info_skip(spark: SparkSession, data_dir: str) -> DataFra
     return target.read().select(*inputs.customer_info.column_names)
 
 
+def customer_info_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated customer-info rows a skipping load set aside, traced to their sheet rows."""
+    _, _, _, result = _customer_info_load(spark, data_dir, "skip")
+    schema = "workbook string, row_num int, CustomerID string, reason string"
+    if not result.rows_rejected:
+        return spark.createDataFrame([], schema)
+    log_rows = spark.read.parquet(result.reject_log)
+    return log_rows.select(
+        F.col("_workbook").alias("workbook"),
+        F.col("_row_num").alias("row_num"),
+        F.get_json_object("record", f"$.{KEY}").alias(KEY),
+        F.col("reason"),
+    )
+
+
 def churn_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome per table of the whole flow from workbook rows to both tables."""
     inputs = ChurnInputs.read(spark, data_dir)
@@ -570,3 +590,7 @@ UNION ALL SELECT 'Churn', (SELECT n FROM a), true
 UNION ALL SELECT 'ChurnScore,ChurnValue', (SELECT n FROM i), true
 UNION ALL SELECT 'Country,State,City', (SELECT n FROM i), true
 """
+
+CUSTOMER_INFO_REJECT_LOG_SQL = _INFO_SKIP_FLAGGED + """
+SELECT workbook, row_num, CustomerID, final_i AS reason FROM flagged_i WHERE final_i IS NOT NULL
+"""

@@ -8,10 +8,11 @@ from lakeload.sinks.files import (
     write_rejects,
     write_staging,
 )
-from lakeload.sinks.tables import ParquetTable
+from lakeload.sinks.tables import ParquetTable, append_to_catalog
 
 __all__ = [
     "ParquetTable",
+    "append_to_catalog",
     "bulk_load",
     "layout_report",
     "write_clustered",

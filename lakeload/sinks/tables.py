@@ -24,6 +24,12 @@ def _version_name(n: int) -> str:
     return f"{_VERSION_PREFIX}{n:05d}"
 
 
+def append_to_catalog(df: DataFrame, table: str) -> None:
+    """Insert rows into an existing catalog table, columns matched by name."""
+    columns = df.sparkSession.table(table).columns
+    df.select(*[F.col(f"`{c}`") for c in columns]).write.insertInto(table)
+
+
 class ParquetTable:
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         self.spark = spark

@@ -162,8 +162,14 @@ def decode_workbook(data: bytes, sheet: str, headers: Sequence[str]) -> tuple[li
     return nums, values
 
 
-def decode_workbooks(files: DataFrame, sheet: str, headers: Sequence[str]) -> DataFrame:
-    """Decode workbook files (``path``, ``content`` rows) into sheet rows, one task per file."""
+def decode_workbooks(
+    files: DataFrame, sheet: str, headers: Sequence[str], max_tasks: int | None = None
+) -> DataFrame:
+    """Decode workbook files (``path``, ``content`` rows) into sheet rows, one task per file.
+
+    ``max_tasks`` caps the number of tasks for very many small workbooks;
+    each task then decodes several files, one after another.
+    """
     names = list(headers)
     schema = T.StructType(
         [T.StructField("path", T.StringType()), T.StructField("row_num", T.IntegerType())]
@@ -182,7 +188,8 @@ def decode_workbooks(files: DataFrame, sheet: str, headers: Sequence[str]) -> Da
                 yield pd.DataFrame(frame, columns=["path", "row_num", *names])
 
     n_files = files.select("path").count()
-    one_per_task = files.select("path", "content").repartition(max(n_files, 1), F.col("path"))
+    tasks = max(1, n_files if max_tasks is None else min(n_files, max_tasks))
+    one_per_task = files.select("path", "content").repartition(tasks, F.col("path"))
     return one_per_task.mapInPandas(decode, schema)
 
 
@@ -193,6 +200,7 @@ def read_excel(
     headers: Sequence[str],
     recursive: bool = True,
     glob: str = "*.xlsx",
+    max_tasks: int | None = None,
 ) -> DataFrame:
     """Rows of ``sheet`` from every workbook under ``path``: ``path`` of the file,
     ``row_num``, then one text column per header (named by the header text).
@@ -205,4 +213,4 @@ def read_excel(
     reader = spark.read.format("binaryFile").option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
-    return decode_workbooks(reader.load(path), sheet, headers)
+    return decode_workbooks(reader.load(path), sheet, headers, max_tasks)

@@ -150,3 +150,18 @@ def test_table_replace_is_a_new_version(spark, tmp_path):
     assert sorted(r["a"] for r in t.read().collect()) == [2, 3]
     t.append(spark.createDataFrame([(4,)], "a int"))
     assert sorted(r["a"] for r in t.read().collect()) == [2, 3, 4]
+
+
+def test_typed_tables_are_created_once_and_take_appends(spark, tmp_path):
+    from lakeload.contracts import create_table
+    from lakeload.sinks.tables import append_to_catalog
+
+    contract = TableContract(
+        "ns_test.items",
+        (ColumnSpec("id", "number", precision=38, scale=0, nullable=False, primary_key=True), ColumnSpec("qty", "number", precision=5, scale=0)),
+    )
+    create_table(spark, contract, str(tmp_path / "items"))
+    create_table(spark, contract, str(tmp_path / "other"))
+    assert [f.dataType.simpleString() for f in spark.table("ns_test.items").schema.fields] == ["bigint", "decimal(5,0)"]
+    append_to_catalog(spark.createDataFrame([(3, 1)], "qty int, id long").selectExpr("CAST(qty AS DECIMAL(5,0)) AS qty", "id"), "ns_test.items")
+    assert [tuple(r) for r in spark.table("ns_test.items").collect()] == [(1, 3)]

@@ -70,6 +70,7 @@ CASES = {
     "incremental_daily_replay": (oi.incremental_daily_replay, oi.INCREMENTAL_DAILY_REPLAY_SQL),
     "orders_reject_log": (ms.orders_reject_log, ms.ORDERS_REJECT_LOG_SQL),
     "customers_reject_log": (ms.customers_reject_log, ms.CUSTOMERS_REJECT_LOG_SQL),
+    "customer_info_reject_log": (churn.customer_info_reject_log, churn.CUSTOMER_INFO_REJECT_LOG_SQL),
 }
 
 
