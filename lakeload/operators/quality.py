@@ -100,14 +100,16 @@ def flag_rejects(
             REASON, F.coalesce(F.col(REASON), F.when(F.col("_in_target"), F.lit("in_target")))
         ).drop("_in_target")
     if order_by:
+        # Rows equal in the ordering are told apart by their other columns.
+        ranking = [*order_by, *[c for c in df.columns if c not in key and c not in order_by]]
         survivors = flagged.where(F.col(REASON).isNull()).groupBy(*[quoted(k) for k in key]).agg(
-            survivor_order(key, order_by, keep)
+            survivor_order(key, ranking, keep)
         )
         flagged = flagged.join(survivors, on=list(key), how="left")
-        mine = F.struct(*[quoted(c) for c in order_by])
+        mine = F.struct(*[quoted(c) for c in ranking])
+        beaten = ~null_in(key) & F.col("_survivor").isNotNull() & ~mine.eqNullSafe(F.col("_survivor"))
         flagged = flagged.withColumn(
-            REASON,
-            F.coalesce(F.col(REASON), F.when(~null_in(key) & (mine != F.col("_survivor")), F.lit("repeated"))),
+            REASON, F.coalesce(F.col(REASON), F.when(beaten, F.lit("repeated")))
         ).drop("_survivor")
     return flagged.select(*[quoted(c) for c in df.columns], F.col(REASON))
 

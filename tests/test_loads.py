@@ -165,3 +165,9 @@ def test_typed_tables_are_created_once_and_take_appends(spark, tmp_path):
     assert [f.dataType.simpleString() for f in spark.table("ns_test.items").schema.fields] == ["bigint", "decimal(5,0)"]
     append_to_catalog(spark.createDataFrame([(3, 1)], "qty int, id long").selectExpr("CAST(qty AS DECIMAL(5,0)) AS qty", "id"), "ns_test.items")
     assert [tuple(r) for r in spark.table("ns_test.items").collect()] == [(1, 3)]
+
+
+def test_ties_in_the_ordering_leave_one_survivor(spark):
+    df = spark.createDataFrame([("k", "w", 1, "x"), ("k", "w", 1, "y"), ("k", None, None, "z")], "id string, wb string, rn int, v string")
+    flagged = flag_rejects(df, ["id"], order_by=["wb", "rn"], keep="last").collect()
+    assert sorted((r["v"], r["reason"]) for r in flagged) == [("x", "repeated"), ("y", None), ("z", "repeated")]
