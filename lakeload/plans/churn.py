@@ -41,7 +41,6 @@ from lakeload.operators.quality import (
 from lakeload.session import read_table, run_folder
 from lakeload.sinks.files import layout_report, same_rows, write_clustered, write_curated, write_staging
 from lakeload.sinks.tables import ParquetTable
-from lakeload.sources.files import read_parquet
 
 log = logging.getLogger("lakeload.churn")
 
@@ -55,8 +54,6 @@ KEY = "CustomerID"
 LINEAGE = ("_workbook", "_row_num")
 # The load timestamp used when a caller gives none, so that reruns compare equal.
 DEFAULT_AT = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
-# Curated part files, as the copy into the SQL tables selects them.
-PART_FILES = "part-*.parquet"
 
 
 @dataclass
@@ -112,9 +109,7 @@ def stage(rows: DataFrame, headers: list[str], lineage: tuple[str, str] = ("work
 
 def stage_raw(rows: DataFrame, headers: list[str], staging_path: str) -> DataFrame:
     """Land data rows as all-text Snappy Parquet and return them as read back."""
-    staged = stage(rows, headers)
-    write_staging(staged, staging_path)
-    staged = rows.sparkSession.read.schema(staged.schema).parquet(staging_path)
+    staged = write_staging(stage(rows, headers), staging_path).read()
     log.info("staged %s rows into %s", row_count(staged), staging_path)
     return staged
 
@@ -133,11 +128,9 @@ def curate(staged: DataFrame, mapping: list[ColumnMapping], at: dt.datetime | No
 
 def curate_to(spark: SparkSession, staging_path: str, mapping: list[ColumnMapping], at, curated_path: str) -> DataFrame:
     """Read staging (an error if it is missing), curate, and replace the curated dataset."""
-    staged = read_parquet(spark, staging_path)
+    staged = ParquetTable(spark, staging_path).read()
     log.info("read %s staged rows from %s", row_count(staged), staging_path)
-    curated = curate(staged, mapping, at)
-    write_curated(curated, curated_path)
-    return spark.read.schema(curated.schema).option("pathGlobFilter", PART_FILES).parquet(curated_path)
+    return write_curated(curate(staged, mapping, at), curated_path).read()
 
 
 def flag_for_load(
@@ -176,7 +169,7 @@ def load_curated(
     parent: ParquetTable | None = None,
 ) -> LoadResult:
     """Load curated part files into a target table under its contract."""
-    candidates = read_parquet(spark, curated_path, glob=PART_FILES)
+    candidates = ParquetTable(spark, curated_path).read()
     flagged = flag_for_load(candidates, contract, target, parent)
     return load(
         flagged,
@@ -433,7 +426,7 @@ def sink_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     analytics, inputs, run, _ = _analytics_loaded(spark, data_dir)
     curate_to(spark, run.staging, inputs.customer_info_mapping, DEFAULT_AT, run.curated_customer_info)
     a = analytics.read().select(*inputs.analytics.column_names)
-    i = read_parquet(spark, run.curated_customer_info, glob=PART_FILES).select(*inputs.customer_info.column_names)
+    i = ParquetTable(spark, run.curated_customer_info).read().select(*inputs.customer_info.column_names)
     copies = [
         (a, ["CustomerID"], []),
         (a, ["Churn"], ["Churn"]),

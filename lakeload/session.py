@@ -39,6 +39,34 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/lakeload/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
+
+
+class IncompleteOutput(RuntimeError):
+    """A folder holds output of a write that never committed; it needs an operator's look."""
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` to ``path`` unless a committed write is already there.
+
+    Deterministic steps (a replayed stream batch, a table version) use this
+    to be idempotent without deleting anything: a committed folder (one with
+    Spark's ``_SUCCESS`` marker) is kept as it is and the write is skipped.
+    Returns whether it wrote.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        return False
+    if path_exists(spark, path):
+        raise IncompleteOutput(f"{path} holds an uncommitted write; remove it to let the step run again")
+    df.write.mode("errorifexists").parquet(path)
+    return True
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -11,14 +11,20 @@ from pyspark.sql import types as T
 from lakeload.sinks.tables import ParquetTable
 
 
-def write_staging(df: DataFrame, path: str) -> None:
-    """Land raw rows as Snappy Parquet, values unchanged, replacing what was there."""
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+def write_staging(df: DataFrame, path: str) -> ParquetTable:
+    """Land raw rows as Snappy Parquet, values unchanged, as the dataset's new version.
+
+    The dataset at ``path`` is a :class:`ParquetTable`: readers see the new
+    version once it is committed, and earlier versions are kept, not deleted.
+    """
+    dataset = ParquetTable(df.sparkSession, path)
+    dataset.replace(df, keep_schema=False)
+    return dataset
 
 
-def write_curated(df: DataFrame, path: str) -> None:
-    """Replace a typed curated dataset in full."""
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+def write_curated(df: DataFrame, path: str) -> ParquetTable:
+    """Replace a typed curated dataset in full (a new version; see :func:`write_staging`)."""
+    return write_staging(df, path)
 
 
 def bulk_load(df: DataFrame, table: ParquetTable, staging_path: str) -> DataFrame:

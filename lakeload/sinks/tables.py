@@ -5,7 +5,8 @@ writes a complete new version folder; Spark's commit protocol writes the
 ``_SUCCESS`` marker last, so readers switch to the new version only once it
 is whole.  A table may start from a read-only *seed*: existing Parquet data
 (say, the table as an earlier system left it) that counts as part of the
-first version without being copied.
+first version without being copied.  Reads take only Spark's part files
+(``part-*.parquet``), so stray files beside them are ignored.
 
 Limits: one writer per table; an append that dies half-way can leave some
 of its files behind, so loads validate every row before they write.
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeload.session import write_once
+
 _VERSION_PREFIX = "v"
 
 
@@ -64,8 +67,8 @@ class ParquetTable:
     def _path(self, n: int) -> str:
         return f"{self.root}/{_version_name(n)}"
 
-    def _read_parts(self, path: str, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read.option("pathGlobFilter", "*.parquet")
+    def _read_parts(self, path: str, schema: T.StructType | None = None, glob: str = "part-*.parquet") -> DataFrame:
+        reader = self.spark.read.option("pathGlobFilter", glob)
         schema = schema or self._known_schema
         if schema is not None:
             reader = reader.schema(schema)
@@ -93,7 +96,7 @@ class ParquetTable:
             raise FileNotFoundError(f"table {self.root} does not exist")
         if self.seed is None:
             return self._read_parts(self._path(0))
-        seed = self._read_parts(self.seed)
+        seed = self._read_parts(self.seed, glob="*.parquet")
         if current is None:
             return seed
         return seed.unionByName(self._read_parts(self._path(0), seed.schema))
@@ -121,19 +124,30 @@ class ParquetTable:
         if older and older[-1] > 0:
             return self._read_parts(self._path(older[-1]))
         if self.seed is not None:
-            return self._read_parts(self.seed)
+            return self._read_parts(self.seed, glob="*.parquet")
         return self._read_parts(self._path(0)) if older else None
 
-    def write_version(self, df: DataFrame, n: int) -> None:
-        """Write ``df`` as version ``n``, replacing an earlier attempt at the same version."""
-        df.write.mode("overwrite").parquet(self._path(n))
+    def write_version(self, df: DataFrame, n: int) -> bool:
+        """Write ``df`` as version ``n`` unless that version is already committed.
+
+        A step that always computes the same version ``n`` (a replayed batch)
+        is thereby harmless; nothing is deleted.
+        """
+        return write_once(df, self._path(n))
+
+    def replace(self, df: DataFrame, keep_schema: bool = True) -> int:
+        """Write ``df`` as the table's new complete version and return its number.
 
-    def replace(self, df: DataFrame) -> int:
-        """Write ``df`` as the table's new complete version and return its number."""
+        Earlier versions stay where they are; readers see the new one once it
+        is committed.  ``keep_schema=False`` lets the new version bring its own
+        columns (a dataset rebuilt in full).
+        """
         current = self.current_version()
-        aligned = self._aligned(df) if self.exists() else df
+        aligned = self._aligned(df) if self.exists() and keep_schema else df
+        if not keep_schema:
+            self._known_schema = None
         nxt = 1 if current is None else current + 1
         aligned.write.mode("errorifexists").parquet(self._path(nxt))
         if self._known_schema is None:
-            self._known_schema = aligned.schema
+            self._known_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in aligned.schema.fields])
         return nxt
