@@ -42,6 +42,7 @@ def workbook(sheets: dict[str, str], shared: list[str] | None = None, targets: d
     return buf.getvalue()
 
 
+# Sheet rows and cell texts made up for the test.
 DATA = (
     '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="inlineStr"><is><t>Zip Code</t></is></c></row>'
     '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="C2"><v>01234</v></c></row>'
