@@ -1,0 +1,24 @@
+"""Results do not depend on the session time zone."""
+
+import pytest
+
+from lakeload.plans import churn, orders_incremental, orders_reports
+from tests.compare import assert_same_rows
+
+CASES = {
+    "incremental_daily_replay": (orders_incremental.incremental_daily_replay, orders_incremental.INCREMENTAL_DAILY_REPLAY_SQL),
+    "incremental_orders_load": (orders_incremental.incremental_orders_load, orders_incremental.INCREMENTAL_ORDERS_LOAD_SQL),
+    "order_gap_days": (orders_reports.order_gap_days, orders_reports.ORDER_GAP_DAYS_SQL),
+    "late_arriving_orders": (orders_reports.late_arriving_orders, orders_reports.LATE_ARRIVING_ORDERS_SQL),
+    "churn_curate_analytics": (churn.churn_curate_analytics, churn.CHURN_CURATE_ANALYTICS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_same_rows_in_another_time_zone(spark, sf001, name):
+    query, sql = CASES[name]
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        assert_same_rows(query(spark, sf001), sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
