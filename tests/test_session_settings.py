@@ -1,8 +1,8 @@
-"""Results do not depend on the session time zone."""
+"""Results do not depend on the session time zone or on ANSI mode."""
 
 import pytest
 
-from lakeload.plans import churn, orders_incremental, orders_reports
+from lakeload.plans import churn, churn_checks, multi_source, orders_incremental, orders_reports
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -22,3 +22,21 @@ def test_same_rows_in_another_time_zone(spark, sf001, name):
         assert_same_rows(query(spark, sf001), sf001, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+ANSI_CASES = {
+    "churn_curate_analytics": (churn.churn_curate_analytics, churn.CHURN_CURATE_ANALYTICS_SQL),
+    "churn_curate_customer_info": (churn.churn_curate_customer_info, churn.CHURN_CURATE_CUSTOMER_INFO_SQL),
+    "multi_source_orders_skip_load": (multi_source.multi_source_orders_skip_load, multi_source.MULTI_SOURCE_ORDERS_SKIP_LOAD_SQL),
+    "cast_failure_profile": (churn_checks.cast_failure_profile, churn_checks.CAST_FAILURE_PROFILE_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(ANSI_CASES))
+def test_same_rows_with_ansi_mode_off(spark, sf001, name):
+    query, sql = ANSI_CASES[name]
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same_rows(query(spark, sf001), sf001, sql)
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
