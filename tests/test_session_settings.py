@@ -1,8 +1,8 @@
-"""Results do not depend on the session time zone or on ANSI mode."""
+"""Results do not depend on the session time zone, ANSI mode or the number of shuffle partitions."""
 
 import pytest
 
-from lakeload.plans import churn, churn_checks, multi_source, orders_incremental, orders_reports
+from lakeload.plans import churn, churn_checks, churn_reports, multi_source, orders_incremental, orders_reports
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -40,3 +40,22 @@ def test_same_rows_with_ansi_mode_off(spark, sf001, name):
         assert_same_rows(query(spark, sf001), sf001, sql)
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+PARTITION_CASES = {
+    "late_arriving_orders": (orders_reports.late_arriving_orders, orders_reports.LATE_ARRIVING_ORDERS_SQL),
+    "top_cltv_churners_per_state": (churn_reports.top_cltv_churners_per_state, churn_reports.TOP_CLTV_CHURNERS_PER_STATE_SQL),
+    "churn_load_analytics": (churn.churn_load_analytics, churn.CHURN_LOAD_ANALYTICS_SQL),
+    "multi_source_orders_skip_load": (multi_source.multi_source_orders_skip_load, multi_source.MULTI_SOURCE_ORDERS_SKIP_LOAD_SQL),
+}
+
+
+@pytest.mark.parametrize("partitions", ["1", "37"])
+@pytest.mark.parametrize("name", sorted(PARTITION_CASES))
+def test_same_rows_whatever_the_partitioning(spark, sf001, name, partitions):
+    query, sql = PARTITION_CASES[name]
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        assert_same_rows(query(spark, sf001), sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
