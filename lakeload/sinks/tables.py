@@ -135,6 +135,15 @@ class ParquetTable:
         """
         return write_once(df, self._path(n))
 
+    def compact(self, files: int) -> int:
+        """Rewrite the current rows into ``files`` files as a new version.
+
+        Many small appends leave many small files; a compacted version reads
+        faster.  Rows are spread round-robin, so no key decides a file's size.
+        The old version is kept.  Returns the new version number.
+        """
+        return self.replace(self.read().repartition(files))
+
     def replace(self, df: DataFrame, keep_schema: bool = True) -> int:
         """Write ``df`` as the table's new complete version and return its number.
 

@@ -171,3 +171,13 @@ def test_ties_in_the_ordering_leave_one_survivor(spark):
     df = spark.createDataFrame([("k", "w", 1, "x"), ("k", "w", 1, "y"), ("k", None, None, "z")], "id string, wb string, rn int, v string")
     flagged = flag_rejects(df, ["id"], order_by=["wb", "rn"], keep="last").collect()
     assert sorted((r["v"], r["reason"]) for r in flagged) == [("x", "repeated"), ("y", None), ("z", "repeated")]
+
+
+def test_compaction_keeps_rows_and_writes_fewer_files(spark, tmp_path):
+    t = ParquetTable(spark, str(tmp_path / "t")).create(T.StructType([T.StructField("a", T.IntegerType())]))
+    for i in range(4):
+        t.append(spark.createDataFrame([(i,), (i + 10,)], "a int").repartition(2))
+    before = sorted(r["a"] for r in t.read().collect())
+    version = t.compact(1)
+    assert sorted(r["a"] for r in t.read().collect()) == before
+    assert len(list((tmp_path / "t" / f"v{version:05d}").glob("part-*.parquet"))) == 1
