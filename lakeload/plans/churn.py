@@ -126,9 +126,20 @@ def curate(staged: DataFrame, mapping: list[ColumnMapping], at: dt.datetime | No
     )
 
 
-def curate_to(spark: SparkSession, staging_path: str, mapping: list[ColumnMapping], at, curated_path: str) -> DataFrame:
-    """Read staging (an error if it is missing), curate, and replace the curated dataset."""
-    staged = ParquetTable(spark, staging_path).read()
+def curate_to(
+    spark: SparkSession,
+    staging_path: str,
+    mapping: list[ColumnMapping],
+    at,
+    curated_path: str,
+    staged: DataFrame | None = None,
+) -> DataFrame:
+    """Read staging (an error if it is missing), curate, and replace the curated dataset.
+
+    A caller that has just staged may pass the staged rows as read back.
+    """
+    if staged is None:
+        staged = ParquetTable(spark, staging_path).read()
     log.info("read %s staged rows from %s", row_count(staged), staging_path)
     return write_curated(curate(staged, mapping, at), curated_path).read()
 
@@ -238,14 +249,14 @@ def run_churn(
     run_id = run_id or uuid.uuid4().hex
     before_a = analytics.read().count()
     before_i = customer_info.read().count()
-    stage_raw(data_rows(sheet_rows), inputs.headers, run.staging)
-    curate_to(spark, run.staging, inputs.analytics_mapping, at, run.curated_analytics)
+    staged = stage_raw(data_rows(sheet_rows), inputs.headers, run.staging)
+    curate_to(spark, run.staging, inputs.analytics_mapping, at, run.curated_analytics, staged)
     a = load_curated(
         spark, run.curated_analytics, inputs.analytics, analytics,
         on_error="skip", reject_log=run.rejects, run_id=run_id, step="load_analytics",
     )
     out = [(ANALYTICS, before_a, a.rows_accepted, a.rows_rejected, "loaded")]
-    curate_to(spark, run.staging, inputs.customer_info_mapping, at, run.curated_customer_info)
+    curate_to(spark, run.staging, inputs.customer_info_mapping, at, run.curated_customer_info, staged)
     try:
         i = load_curated(
             spark, run.curated_customer_info, inputs.customer_info, customer_info,
@@ -291,10 +302,10 @@ def churn_dated_folder_load(spark: SparkSession, data_dir: str, folder: str = "r
 def _curated(spark, data_dir, which: str, at=DEFAULT_AT):
     inputs = ChurnInputs.read(spark, data_dir)
     run = ChurnRun(run_folder(spark, f"churn-curate-{which}"))
-    _staged(spark, data_dir, run, inputs)
+    staged = _staged(spark, data_dir, run, inputs)
     if which == "analytics":
-        return curate_to(spark, run.staging, inputs.analytics_mapping, at, run.curated_analytics), inputs, run
-    return curate_to(spark, run.staging, inputs.customer_info_mapping, at, run.curated_customer_info), inputs, run
+        return curate_to(spark, run.staging, inputs.analytics_mapping, at, run.curated_analytics, staged), inputs, run
+    return curate_to(spark, run.staging, inputs.customer_info_mapping, at, run.curated_customer_info, staged), inputs, run
 
 
 def churn_curate_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
