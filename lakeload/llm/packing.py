@@ -21,78 +21,153 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.llm.words import SLICE_BYTES, TextSlice, alphabet, constants, mix, powers, text_slices
 from lakeload.session import read_table, run_folder
 
-#: Words whose tokens a task remembers.
+#: Different words whose tokens a task remembers.
 MEMO_WORDS = 1_000_000
 
 
 class WordTokenizer:
-    """The token ids of whole texts as little-endian unsigned 32-bit numbers.
+    """Token ids of whole texts, each different word encoded once.
 
     Vocabularies that mark word ends drop the white space, so the ids of a text
-    are those of its words in a row, and each different word is encoded once.
-    For other vocabularies every text is encoded as it stands.
+    are those of its words in a row.  A word is cut further where letters meet
+    other characters, unless it holds a character that may belong to both
+    sides: an apostrophe, the start of a special token, or anything beyond
+    ASCII and the letters of Latin-1.  For vocabularies without word ends every
+    text is encoded as it stands.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        content = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
-        self.suffix = json.loads(definition)["model"].get("end_of_word_suffix")
-        self.memo: dict[str, bytes] = {}
-        self.find_words = re.compile(r"[^ \t\n\r]+").findall
-        if self.suffix:
-            vocabulary = self.tokenizer.get_vocab()
+        vocabulary = self.tokenizer.get_vocab()
+        self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 2**16 else "<u4")
+        special = [token["content"] for token in content["added_tokens"]]
+        suffix = content["model"].get("end_of_word_suffix")
+        self.by_word = bool(suffix) and not any(re.search(r"\s", token) for token in special)
+        if self.by_word:
             self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(self.suffix)]] = True
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the tokens of ``words``; plain ones are encoded many at a time."""
-        stems = {word: word.rstrip(".,") for word in words}
-        # Latin letters only: such a word is a single unit whatever its neighbours.
-        plain = {w: s for w, s in stems.items() if s.isalpha() and max(s) < "ɐ" and "İ" not in s}
-        new = sorted({s for s in plain.values() if s not in self.memo})
-        for i in range(0, len(new), 1000):
-            ids = np.array(self.tokenizer.encode(" ".join(new[i : i + 1000]), add_special_tokens=False).ids, "<u4")
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
-            for word, start, end in zip(new[i : i + 1000], [0, *ends], ends, strict=False):
-                self.memo[word] = ids[start:end].tobytes()
-        tails = {w[len(s) :] for w, s in plain.items()} - self.memo.keys()
-        others = [w for w in {*words - plain.keys(), *tails} if w]
-        for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.memo[word] = np.array(encoded.ids, "<u4").tobytes()
-        for word, stem in plain.items():
-            if word != stem:
-                self.memo[word] = self.memo[stem] + self.memo[word[len(stem) :]]
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        if not self.suffix:
-            for text in texts:
-                yield np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
-            return
-        for i in range(0, len(texts), 200):
-            split = [self.find_words(text or "") for text in texts[i : i + 200]]
-            if len(self.memo) > MEMO_WORDS:
-                self.memo.clear()
-            new = set().union(*split) - self.memo.keys()
-            if new:
-                self._learn(new)
-            for words in split:
-                yield b"".join(map(self.memo.__getitem__, words))
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            self.raw = constants(256, 41)
+            self.folded = alphabet(np.ones(256, bool)).values
+            self.space, self.letter, self.joins = (np.zeros(256, bool) for _ in range(3))
+            self.space[list(b" \t\n\r")] = True
+            self.letter[[x for x in range(128) if chr(x).isalpha()]] = True
+            self.joins[[ord("'"), *(token.encode()[0] for token in special)]] = True
+            self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[int, int] = {}
+        self.ids = np.zeros(0, self.dtype)
+        self.ends = np.zeros(1, np.int64)  # word k has the ids from ends[k] to ends[k + 1]
+
+    def _units(self, piece: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of each unit, whether it is all letters, and its hash."""
+        data, n = piece.data, len(piece.data)
+        new_text = np.zeros(n + 1, bool)
+        new_text[piece.offsets] = True
+        after = np.append(data[1:], np.uint8(0))
+        latin = (data == 0xC3) & (after != 0x97) & (after != 0xB7)
+        letter = self.letter[data] | latin
+        letter[1:] |= latin[:-1]
+        inside = ~self.space[data]
+        begins = inside & (np.append(True, ~inside[:-1]) | new_text[:-1])
+        words = np.flatnonzero(begins)
+        if not len(words):
+            return words, words, words.astype(bool), words.astype(np.uint64)
+        whole = np.logical_or.reduceat(self.joins[data] | (data >= 0x80) & ~letter, words)
+        whole = np.repeat(whole, np.diff(np.append(words, n)))
+        split = letter & np.append(np.zeros(words[0], bool), ~whole)
+        begins[1:] |= inside[1:] & (split[1:] != split[:-1])
+        starts = np.flatnonzero(begins)
+        ends = np.flatnonzero(inside & np.append(begins[1:] | ~inside[1:], True)) + 1
+        up, down = powers(n)
+        values = np.where(split, self.folded[data], self.raw[data])
+        values[~inside] = 0
+        return starts, ends, split[starts], mix(np.add.reduceat(values * up, starts) * down[starts])
+
+    def _learn(self, words: list[str], plain: np.ndarray) -> None:
+        """Remember the ids of ``words``; the plain ones are encoded many at a time."""
+        found: list[np.ndarray] = [self.ids]
+        sizes: list[np.ndarray] = []
+        for i in range(0, len(words), 1000):
+            some = words[i : i + 1000]
+            if plain[i]:
+                ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, self.dtype)
+                ends = np.flatnonzero(self.ends_word[ids]) + 1
+                if plain[i : i + 1000].all() and len(ends) == len(some):
+                    found.append(ids)
+                    sizes.append(np.diff(ends, prepend=0))
+                    continue
+            encoded = [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            found.append(np.array([x for ids in encoded for x in ids], self.dtype))
+            sizes.append(np.array([len(ids) for ids in encoded], np.int64))
+        self.ids = np.concatenate(found)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
+
+    def _encode_slice(self, piece: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a slice in a row, and how many each text has."""
+        starts, ends, plain, hashes = self._units(piece)
+        different, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.known) > MEMO_WORDS:
+            self._forget()
+        places = [self.known.get(x, -1) for x in different.tolist()]
+        new = [k for k, place in enumerate(places) if place < 0]
+        if new:
+            new.sort(key=lambda k: not plain[first[k]])
+            at = first[new]
+            text = piece.data.tobytes()
+            words = [text[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+            for k in new:
+                places[k] = len(self.known)
+                self.known[int(different[k])] = places[k]
+            self._learn(words, plain[at])
+        word = np.array(places, np.int64)[which]
+        sizes = self.ends[word + 1] - self.ends[word]
+        before = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.repeat(self.ends[word] - before[:-1], sizes) + np.arange(before[-1])]
+        return ids, np.diff(before[np.searchsorted(starts, piece.offsets)])
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Slice by slice, the ids of all texts in a row and the number of ids of each text."""
+        for piece in text_slices(texts, 4 * SLICE_BYTES):
+            if self.by_word:
+                yield self._encode_slice(piece)
+                continue
+            data, ends = piece.data.tobytes(), piece.offsets.tolist()
+            whole = [data[a:b].decode() for a, b in zip(ends, ends[1:])]
+            ids = [np.array(x.ids, self.dtype) for x in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
+            yield np.concatenate(ids), np.array([len(x) for x in ids], np.int64)
 
 
 def _tokenize(definition, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has one task for each core
-        tokenizer, end, before = WordTokenizer(definition.value), np.array([end_id], "<u4").tobytes(), 0
+        tokenizer, before = WordTokenizer(definition.value), 0
         part = TaskContext.get().partitionId()
         for batch in batches:
-            ids = [found + end for found in tokenizer.encode(batch["text"].to_pylist())]
-            starts = list(accumulate((len(x) // 4 for x in ids), initial=before))
-            before = starts.pop()
-            columns = [batch["id"], pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "part", "before", "ids"])
+            row = 0
+            for ids, sizes in tokenizer.encode(batch["text"]):
+                ids = np.insert(ids, np.cumsum(sizes), end_id)
+                ends = np.append(0, np.cumsum(sizes + 1))
+                width = tokenizer.dtype.itemsize
+                offsets = pa.py_buffer((ends * width).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["id"][row : row + len(sizes)],
+                        pa.array(np.full(len(sizes), part, np.int32)),
+                        pa.array(before + ends[:-1]),
+                        pa.array(sizes + 1),
+                        pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(ids)]),
+                    ],
+                    ["id", "part", "before", "n", "ids"],
+                )
+                row += len(sizes)
+                before += int(ends[-1])
 
     return run
 
@@ -101,19 +176,20 @@ def _cut(bases: dict[int, int], length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, starts, totals, places, pieces = [], [], [], [], []
-            for row, (part, before, ids) in enumerate(zip(*(batch[c].to_pylist() for c in ("part", "before", "ids")))):
-                place, total, at = bases[part] + before, len(ids) // 4, 0
+            for row, (part, before, total, ids) in enumerate(zip(*(batch[c].to_pylist() for c in ("part", "before", "n", "ids")))):
+                place, at = bases[part] + before, 0
+                numbers = np.frombuffer(ids, f"<u{len(ids) // total}").astype("<u4").tobytes()
                 while at < total:
                     size = min(total - at, length - (place + at) % length)
                     rows.append(row)
                     starts.append(at)
                     totals.append(total)
                     places.append(place + at)
-                    pieces.append(ids[4 * at : 4 * (at + size)])
+                    pieces.append(numbers[4 * at : 4 * (at + size)])
                     at += size
-            numbers = [pa.array(x, pa.int64()) for x in (starts, totals, places)]
+            columns = [pa.array(x, pa.int64()) for x in (starts, totals, places)]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(rows, pa.int32())), *numbers, pa.array(pieces, pa.binary())],
+                [batch["id"].take(pa.array(rows, pa.int32())), *columns, pa.array(pieces, pa.binary())],
                 ["id", "start", "doc_tokens", "place", "token_ids"],
             )
 
@@ -144,10 +220,10 @@ def pack(
     id_type = documents.schema[id_col].dataType.simpleString()
     folder = run_folder(spark, "tokens")
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    tokens = texts.mapInArrow(_tokenize(definition, end_id), f"id {id_type}, part int, before long, ids binary")
+    tokens = texts.mapInArrow(_tokenize(definition, end_id), f"id {id_type}, part int, before long, n long, ids binary")
     tokens.write.option("compression", "zstd").parquet(folder)
     tokens = spark.read.parquet(folder)
-    last = tokens.groupBy("part").agg(F.max(F.col("before") + F.length("ids") / 4).cast("long").alias("n"))
+    last = tokens.groupBy("part").agg(F.max(F.col("before") + F.col("n")).alias("n"))
     totals = sorted(last.collect())  # a row for each input partition
     bases = dict(zip((part for part, _ in totals), accumulate((n for _, n in totals), initial=0)))
     pieces = tokens.mapInArrow(
