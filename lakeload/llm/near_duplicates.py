@@ -143,7 +143,11 @@ def _families(classes: DataFrame) -> DataFrame:
     pairs = F.flatten(F.transform("a", lambda x: F.transform("b", lambda y: F.xxhash64(x, y))))
     tables = sharing.select("id", "rank", F.explode(pairs).alias("bucket"))
     leaders = tables.groupBy("bucket").agg(F.count("*").alias("members"), F.max("rank").alias("leader")).where("members > 1")
-    edges = tables.join(leaders, "bucket").select(F.col("id").alias("a"), F.col("leader.id").alias("b"))
+    # A document is tied to the highest of its leaders, and that one to the others:
+    # the same components, but most members of a family name the same few leaders.
+    led = tables.join(leaders, "bucket").groupBy("id").agg(F.max("leader")["id"].alias("top"), F.collect_set("leader.id").alias("all"))
+    ties = F.explode(F.concat(F.array(F.struct(F.col("id").alias("a"), F.col("top").alias("b"))), F.transform("all", lambda x: F.struct(x.alias("a"), F.col("top").alias("b")))))
+    edges = led.select(ties.alias("tie")).select("tie.*")
     members = connected_components(edges).withColumnsRenamed({"node": "id", "component": "family"})
     members = members.join(sharing.select("id", "rank"), "id")
     pivots = members.groupBy("family").agg(
