@@ -19,22 +19,27 @@ TRUE_WORDS = ("yes", "y", "true", "t", "1")
 FALSE_WORDS = ("no", "n", "false", "f", "0")
 
 # A plain or exponent numeral such as 12, -1.5, .5, 12. or 1e3.
-NUMERAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMERAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # An optional sign, digits, and an optional fraction: read as its integer part.
-INTEGER_WITH_FRACTION = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+INTEGER_WITH_FRACTION = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 # An optional sign and digits only.
-WHOLE_NUMBER = r"^[+-]?\d+$"
+WHOLE_NUMBER = r"^[+-]?\d+\z"
 # An ISO date, optionally followed by a time of day.
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: Column) -> Column:
+    """Text without the white space around it: spaces, tabs and line breaks."""
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
+
+
 def to_boolean(c: Column | str) -> Column:
-    """Yes/y/true/t/1 and no/n/false/f/0 in any case, surrounding spaces ignored."""
-    t = F.lower(F.trim(_col(c)))
+    """Yes/y/true/t/1 and no/n/false/f/0 in any case, surrounding white space ignored."""
+    t = F.lower(trimmed(_col(c)))
     return (
         F.when(t.isin(*TRUE_WORDS), F.lit(True))
         .when(t.isin(*FALSE_WORDS), F.lit(False))
@@ -44,7 +49,7 @@ def to_boolean(c: Column | str) -> Column:
 
 def to_int(c: Column | str, data_type: str = "int") -> Column:
     """Integer part of a trimmed numeral without exponent: '12.7' is 12, '.5' is 0."""
-    t = F.trim(_col(c))
+    t = trimmed(_col(c))
     sign = F.regexp_extract(t, r"^([+-]?)", 1)
     digits = F.regexp_extract(t, r"^[+-]?(\d*)", 1)
     whole = F.when(digits == "", F.lit("0")).otherwise(F.concat(sign, digits))
@@ -53,7 +58,7 @@ def to_int(c: Column | str, data_type: str = "int") -> Column:
 
 def to_long(c: Column | str) -> Column:
     """A trimmed optional sign and digits within 64 bits; anything else is NULL."""
-    t = F.trim(_col(c))
+    t = trimmed(_col(c))
     return F.when(t.rlike(WHOLE_NUMBER), t.try_cast(T.LongType()))
 
 
@@ -63,13 +68,13 @@ def to_decimal(c: Column | str, precision: int, scale: int) -> Column:
     NULL when the text is not a numeral or the value needs more than
     ``precision - scale`` integer digits.
     """
-    t = F.trim(_col(c))
+    t = trimmed(_col(c))
     return F.when(t.rlike(NUMERAL), t.try_cast(T.DecimalType(precision, scale)))
 
 
 def to_double(c: Column | str) -> Column:
     """A trimmed plain or exponent numeral; no thousands separators or currency signs."""
-    t = F.trim(_col(c))
+    t = trimmed(_col(c))
     return F.when(t.rlike(NUMERAL), t.try_cast(T.DoubleType()))
 
 
@@ -79,7 +84,7 @@ def to_date(c: Column | str, fmt: str | None = None) -> Column:
     Impossible dates such as 2024-02-30 give NULL.  With ``fmt`` the text is
     parsed with that pattern instead.
     """
-    t = F.trim(_col(c))
+    t = trimmed(_col(c))
     if fmt is not None:
         return F.try_to_timestamp(t, F.lit(fmt)).cast(T.DateType())
     return F.when(t.rlike(ISO_DATE_TIME), F.substring(t, 1, 10).try_cast(T.DateType()))
@@ -103,7 +108,7 @@ def convert(c: Column | str, data_type: T.DataType) -> Column:
         return to_long(col)
     if isinstance(data_type, T.DecimalType):
         if data_type.scale == 0:
-            return F.when(F.trim(col).rlike(WHOLE_NUMBER), F.trim(col).try_cast(data_type))
+            return F.when(trimmed(col).rlike(WHOLE_NUMBER), trimmed(col).try_cast(data_type))
         return to_decimal(col, data_type.precision, data_type.scale)
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
         return to_double(col).cast(data_type)

@@ -58,7 +58,7 @@ def too_long(contract: TableContract, columns: Sequence[str]) -> Column:
 
 def beyond(column: str, bound: int) -> Column:
     """True when a number is larger than ``bound`` in size."""
-    return F.abs(quoted(column)) > F.lit(bound)
+    return (quoted(column) > F.lit(bound)) | (quoted(column) < F.lit(-bound))
 
 
 def first_failing(checks: Sequence[tuple[str, Column]]) -> Column:

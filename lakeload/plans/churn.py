@@ -39,7 +39,7 @@ from lakeload.operators.quality import (
     too_long,
 )
 from lakeload.session import read_table, run_folder
-from lakeload.sinks.files import layout_report, same_rows, write_clustered, write_curated, write_staging
+from lakeload.sinks.files import layout_report, read_rejects, same_rows, write_clustered, write_curated, write_staging
 from lakeload.sinks.tables import ParquetTable
 
 log = logging.getLogger("lakeload.churn")
@@ -356,7 +356,7 @@ def churn_rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the lenient analytics load skipped, traced to their sheet rows."""
     _, _, run, _ = _analytics_loaded(spark, data_dir)
-    log_rows = spark.read.parquet(run.rejects)
+    log_rows = read_rejects(spark, run.rejects, "_workbook string, _row_num int")
     return log_rows.select(
         F.col("_workbook").alias("workbook"),
         F.col("_row_num").alias("row_num"),
@@ -400,10 +400,7 @@ def churn_load_customer_info_skip(spark: SparkSession, data_dir: str) -> DataFra
 def customer_info_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated customer-info rows a skipping load set aside, traced to their sheet rows."""
     _, _, _, result = _customer_info_load(spark, data_dir, "skip")
-    schema = "workbook string, row_num int, CustomerID string, reason string"
-    if not result.rows_rejected:
-        return spark.createDataFrame([], schema)
-    log_rows = spark.read.parquet(result.reject_log)
+    log_rows = read_rejects(spark, result.reject_log, "_workbook string, _row_num int")
     return log_rows.select(
         F.col("_workbook").alias("workbook"),
         F.col("_row_num").alias("row_num"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.contracts import apply_defaults, create_table, describe_contract, load_contracts
-from lakeload.functions.casts import NUMERAL, convert
+from lakeload.functions.casts import NUMERAL, convert, trimmed
 from lakeload.operators.mapping import mappings_from_table, quoted, staged_names
 from lakeload.operators.quality import REASON, check_foreign_key as orphans, check_primary_key as key_clashes
 from lakeload.plans.churn import (
@@ -147,7 +147,7 @@ def churn_sheet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-        F.coalesce(F.sum(F.when(F.trim(F.col("value")) == "", F.col("n"))), F.lit(0)).alias("blanks"),
+        F.coalesce(F.sum(F.when(trimmed(F.col("value")) == "", F.col("n"))), F.lit(0)).alias("blanks"),
         F.count("value").alias("distinct_values"),
         F.max(F.length("value")).alias("max_length"),
     )

@@ -26,6 +26,7 @@ from lakeload.operators.mapping import ColumnMapping, mappings_from_table, quote
 from lakeload.operators.quality import LoadRejected, LoadResult, flag_rejects, load, null_in
 from lakeload.plans import reference_sql as _r
 from lakeload.session import read_table, run_folder
+from lakeload.sinks.files import read_rejects
 from lakeload.sinks.tables import ParquetTable
 
 CUSTOMERS = "wh.customers"
@@ -58,7 +59,7 @@ def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column, Column | Non
 
 
 def beyond_col(value: Column, limit: int) -> Column:
-    return F.coalesce(F.abs(value) > F.lit(limit), F.lit(False))
+    return F.coalesce((value > F.lit(limit)) | (value < F.lit(-limit)), F.lit(False))
 
 
 def convert_lines(lines: DataFrame, mappings: Sequence[ColumnMapping], contract: TableContract) -> DataFrame:
@@ -257,12 +258,8 @@ def _reject_log(spark, data_dir, which: str) -> DataFrame:
     )
     root = run_folder(spark, f"multi-{which}-rejects")
     target = ParquetTable(spark, f"{root}/{name}").create(contracts[name].schema)
-    result = load_lines(lines, mapping, contracts[name], target, on_error="skip", run_root=root, step=which)
-    key = contracts[name].key[0]
-    schema = "src_file string, line_no int, key_text string, reason string"
-    if not result.rows_rejected:
-        return spark.createDataFrame([], schema)
-    log_rows = spark.read.parquet(f"{root}/rejects/{which}")
+    load_lines(lines, mapping, contracts[name], target, on_error="skip", run_root=root, step=which)
+    log_rows = read_rejects(spark, f"{root}/rejects/{which}", "landed_at timestamp_ntz, src_file string, line_no int")
     source_key = {"customers": "customer_id", "orders": "order_id"}[which]
     raw = first_deliveries(lines).select("src_file", "landed_at", "line_no", F.col(source_key).alias("key_text"))
     return log_rows.join(raw, ["src_file", "landed_at", "line_no"], "left").select(

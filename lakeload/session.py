@@ -46,24 +46,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
 
 
-class IncompleteOutput(RuntimeError):
-    """A folder holds output of a write that never committed; it needs an operator's look."""
+def committed(spark: SparkSession, path: str, prefix: str = "attempt-") -> list[str]:
+    """The folders below ``path`` that hold a finished write, in name order.
+
+    Every write attempt has a folder of its own, and Spark puts its ``_SUCCESS``
+    marker there last.  What a failed attempt left behind is never read, so the
+    step can simply run again.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    folders = [status.getPath() for status in fs.listStatus(root) if status.isDirectory()]
+    done = [f for f in folders if f.getName().startswith(prefix) and fs.exists(hadoop.Path(f, "_SUCCESS"))]
+    return sorted(f.toString() for f in done)
+
+
+def write_attempt(df: DataFrame, path: str, prefix: str = "attempt-") -> None:
+    """Write ``df`` to a new folder below ``path``; its rows count once the write is finished."""
+    df.write.mode("errorifexists").option("compression", "snappy").parquet(f"{path.rstrip('/')}/{prefix}{uuid.uuid4().hex}")
 
 
 def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` unless a committed write is already there.
+    """Write ``df`` below ``path`` unless a finished write is already there; returns whether it wrote.
 
-    Deterministic steps (a replayed stream batch, a table version) use this
-    to be idempotent without deleting anything: a committed folder (one with
-    Spark's ``_SUCCESS`` marker) is kept as it is and the write is skipped.
-    Returns whether it wrote.
+    Deterministic steps (a replayed stream batch) use this to be idempotent
+    without deleting anything.  Read the rows with :func:`committed`.
     """
-    spark = df.sparkSession
-    if path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+    if committed(df.sparkSession, path):
         return False
-    if path_exists(spark, path):
-        raise IncompleteOutput(f"{path} holds an uncommitted write; remove it to let the step run again")
-    df.write.mode("errorifexists").parquet(path)
+    write_attempt(df, path)
     return True
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeload.session import committed, write_attempt, write_once
 from lakeload.sinks.tables import ParquetTable
 
 
@@ -45,17 +46,35 @@ def write_rejects(
     step: str,
     lineage: Sequence[str] = (),
     reason: str = "reason",
-    mode: str = "append",
+    once: bool = False,
 ) -> None:
-    """Log skipped rows: run, step, reason, where each row came from, and the row as JSON."""
+    """Log skipped rows: run, step, reason, where each row came from, and the row as JSON.
+
+    With ``once`` nothing is written if ``path`` already holds a finished log.
+    """
     data_cols = [c for c in rejected.columns if c != reason and c not in lineage]
-    rejected.select(
+    logged = rejected.select(
         F.lit(run_id).alias("run_id"),
         F.lit(step).alias("step"),
         F.col(reason).alias("reason"),
         *[F.col(c) for c in lineage],
         F.to_json(F.struct(*[F.col(c) for c in data_cols])).alias("record"),
-    ).write.mode(mode).parquet(path)
+    )
+    if once:
+        write_once(logged, path)
+    else:
+        write_attempt(logged, path)
+
+
+def read_rejects(spark: SparkSession, path: str, lineage: str = "") -> DataFrame:
+    """The rows logged below ``path``; none if nothing was rejected.
+
+    ``lineage`` declares the columns that the log has besides its own, as in
+    ``"src_file string, line_no int"``.
+    """
+    schema = ", ".join(filter(None, ["run_id string, step string, reason string", lineage, "record string"]))
+    logs = committed(spark, path)
+    return spark.read.schema(schema).parquet(*logs) if logs else spark.createDataFrame([], schema)
 
 
 def write_clustered(
@@ -70,12 +89,13 @@ def write_clustered(
     Rows are range-partitioned and sorted on the folder columns then ``by``,
     so each file holds one sorted, non-overlapping key range and Parquet's
     row-group statistics let readers skip files and row groups.  Range
-    partitioning on the full key also splits a hot key value over several
-    tasks.
+    partitioning on the key and a hash of the row also splits a frequent key
+    over several files.
     """
     keys = [*partition_by, *by]
     n = num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    laid = df.repartitionByRange(int(n), *[F.col(k).asc_nulls_first() for k in keys])
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    laid = df.repartitionByRange(int(n), *[F.col(k).asc_nulls_first() for k in keys], spread)
     laid = laid.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
     writer = laid.write.mode("errorifexists")
     if partition_by:

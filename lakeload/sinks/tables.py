@@ -1,15 +1,14 @@
 """A target table kept as Parquet files in a folder.
 
-Appends add files to the current version.  A replace (an upsert, a merge)
-writes a complete new version folder; Spark's commit protocol writes the
-``_SUCCESS`` marker last, so readers switch to the new version only once it
-is whole.  A table may start from a read-only *seed*: existing Parquet data
+Every write has a folder of its own in the current version, and Spark's commit
+protocol writes its ``_SUCCESS`` marker last: an append shows all of its rows or
+none, and a replace (an upsert, a merge) writes a complete new version to which
+readers switch once it is whole.  A failed write leaves nothing to clean up.  A table may start from a read-only *seed*: existing Parquet data
 (say, the table as an earlier system left it) that counts as part of the
 first version without being copied.  Reads take only Spark's part files
 (``part-*.parquet``), so stray files beside them are ignored.
 
-Limits: one writer per table; an append that dies half-way can leave some
-of its files behind, so loads validate every row before they write.
+Limit: one writer per table.
 """
 
 from __future__ import annotations
@@ -18,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.session import write_once
+from lakeload.session import committed, write_attempt
 
 _VERSION_PREFIX = "v"
+_BASE, _APPEND = "base-", "append-"
 
 
 def _version_name(n: int) -> str:
@@ -42,41 +42,45 @@ class ParquetTable:
         self._known_schema: T.StructType | None = None
 
     # -- storage -------------------------------------------------------------
-    def _fs(self):
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
-
-    def _versions(self) -> list[int]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
+    def _versions(self) -> dict[int, list[str]]:
+        """The finished writes of each version that is whole: its base first, then the appends."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        root = hadoop.Path(self.root)
+        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_VERSION_PREFIX) and name[1:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[1:]))
-        return sorted(found)
+            return {}
+        found = {}
+        for name in sorted(status.getPath().getName() for status in fs.listStatus(root)):
+            if name.startswith(_VERSION_PREFIX) and name[1:].isdigit():
+                base = committed(self.spark, f"{self.root}/{name}", _BASE)
+                appended = committed(self.spark, f"{self.root}/{name}", _APPEND)
+                if base or int(name[1:]) == 0 and appended:
+                    found[int(name[1:])] = base[:1] + appended
+        return found
 
     def current_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+        return max(self._versions(), default=None)
 
     def _path(self, n: int) -> str:
         return f"{self.root}/{_version_name(n)}"
 
-    def _read_parts(self, path: str, schema: T.StructType | None = None, glob: str = "part-*.parquet") -> DataFrame:
+    def _read_parts(self, *paths: str, schema: T.StructType | None = None, glob: str = "part-*.parquet") -> DataFrame:
         reader = self.spark.read.option("pathGlobFilter", glob)
         schema = schema or self._known_schema
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(path)
+        df = reader.parquet(*paths)
         if self._known_schema is None:
             self._known_schema = df.schema
         return df
 
+    def _read_version(self, versions: dict[int, list[str]], n: int | None) -> DataFrame | None:
+        """Version ``n``; the seed belongs to the first one."""
+        if self.seed is None or n:
+            return None if n is None else self._read_parts(*versions[n])
+        seed = self._read_parts(self.seed, glob="*.parquet")
+        return seed if n is None else seed.unionByName(self._read_parts(*versions[n], schema=seed.schema))
+
     # -- API -----------------------------------------------------------------
     def exists(self) -> bool:
         return self.seed is not None or self.current_version() is not None
@@ -84,22 +88,16 @@ class ParquetTable:
     def create(self, schema: T.StructType) -> "ParquetTable":
         """Create the table empty with ``schema``; an existing table is left as it is."""
         if not self.exists():
-            self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self._path(0))
+            write_attempt(self.spark.createDataFrame([], schema), self._path(0), _BASE)
             self._known_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
         return self
 
     def read(self) -> DataFrame:
-        current = self.current_version()
-        if current is not None and current > 0:
-            return self._read_parts(self._path(current))
-        if self.seed is None and current is None:
+        versions = self._versions()
+        rows = self._read_version(versions, max(versions, default=None))
+        if rows is None:
             raise FileNotFoundError(f"table {self.root} does not exist")
-        if self.seed is None:
-            return self._read_parts(self._path(0))
-        seed = self._read_parts(self.seed, glob="*.parquet")
-        if current is None:
-            return seed
-        return seed.unionByName(self._read_parts(self._path(0), seed.schema))
+        return rows
 
     @property
     def schema(self) -> T.StructType:
@@ -116,16 +114,12 @@ class ParquetTable:
     def append(self, df: DataFrame) -> None:
         """Add rows, matched to the table's columns by name."""
         current = self.current_version() or 0
-        self._aligned(df).write.mode("append").parquet(self._path(current))
+        write_attempt(self._aligned(df), self._path(current), _APPEND)
 
     def read_before(self, n: int) -> DataFrame | None:
         """The latest complete version numbered below ``n`` (the seed for ``n <= 1``)."""
-        older = [v for v in self._versions() if v < n]
-        if older and older[-1] > 0:
-            return self._read_parts(self._path(older[-1]))
-        if self.seed is not None:
-            return self._read_parts(self.seed, glob="*.parquet")
-        return self._read_parts(self._path(0)) if older else None
+        versions = self._versions()
+        return self._read_version(versions, max((v for v in versions if v < n), default=None))
 
     def write_version(self, df: DataFrame, n: int) -> bool:
         """Write ``df`` as version ``n`` unless that version is already committed.
@@ -133,7 +127,10 @@ class ParquetTable:
         A step that always computes the same version ``n`` (a replayed batch)
         is thereby harmless; nothing is deleted.
         """
-        return write_once(df, self._path(n))
+        if n in self._versions():
+            return False
+        write_attempt(df, self._path(n), _BASE)
+        return True
 
     def compact(self, files: int) -> int:
         """Rewrite the current rows into ``files`` files as a new version.
@@ -156,7 +153,7 @@ class ParquetTable:
         if not keep_schema:
             self._known_schema = None
         nxt = 1 if current is None else current + 1
-        aligned.write.mode("errorifexists").parquet(self._path(nxt))
+        write_attempt(aligned, self._path(nxt), _BASE)
         if self._known_schema is None:
             self._known_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in aligned.schema.fields])
         return nxt

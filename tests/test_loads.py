@@ -10,8 +10,9 @@ from lakeload.contracts import ColumnSpec, TableContract, apply_defaults
 from lakeload.operators.incremental import incremental_load, newer_than
 from lakeload.operators.mapping import HeaderCollision, MissingColumn, apply_mapping, ColumnMapping, normalize_headers
 from lakeload.operators.quality import LoadRejected, beyond, flag_rejects, load, null_in, too_long
+from lakeload.sinks.files import read_rejects
 from lakeload.sinks.tables import ParquetTable
-from lakeload.sources.files import read_csv, read_parquet
+from lakeload.sources.files import HeaderMissing, read_csv, read_parquet
 
 ORDERS = "order_id bigint, customer_id bigint, product_id int, quantity int, order_date timestamp_ntz"
 T0 = dt.datetime(2025, 1, 1, 12, 0, 0, 123000)
@@ -107,7 +108,7 @@ def test_lenient_load_accepted_plus_rejected_is_input(spark, tmp_path):
     result = load(flagged, target, table_name="t", on_error="skip", columns=["id", "qty"], reject_log=str(tmp_path / "rej"), run_id="r1", step="s", lineage=["wb", "rn"])
     assert (result.rows_accepted, result.rows_rejected, result.rows_read) == (1, 2, 3)
     assert target.read().count() == 1
-    log = spark.read.parquet(str(tmp_path / "rej"))
+    log = read_rejects(spark, str(tmp_path / "rej"), "wb string, rn int")
     assert sorted(r["reason"] for r in log.collect()) == ["repeated", "too_long"]
     assert set(log.columns) >= {"run_id", "step", "reason", "wb", "rn", "record"}
 
@@ -137,7 +138,7 @@ def test_stray_files_and_folder_names(spark, tmp_path):
     (tmp_path / "csv" / "y=1" / "f.csv").write_text('a,b\n"x, \\"q\\"",\n')
     df = read_csv(spark, str(tmp_path / "csv"), columns=["a", "b"])
     assert df.columns == ["a", "b"] and [tuple(r) for r in df.collect()] == [('x, "q"', None)]
-    with pytest.raises(MissingColumn, match="c"):
+    with pytest.raises(HeaderMissing, match="c"):
         read_csv(spark, str(tmp_path / "csv"), columns=["a", "c"])
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         read_parquet(spark, str(tmp_path / "absent")).collect()
@@ -180,4 +181,4 @@ def test_compaction_keeps_rows_and_writes_fewer_files(spark, tmp_path):
     before = sorted(r["a"] for r in t.read().collect())
     version = t.compact(1)
     assert sorted(r["a"] for r in t.read().collect()) == before
-    assert len(list((tmp_path / "t" / f"v{version:05d}").glob("part-*.parquet"))) == 1
+    assert len(list((tmp_path / "t" / f"v{version:05d}").glob("*/part-*.parquet"))) == 1
