@@ -69,9 +69,13 @@ def first_failing(checks: Sequence[tuple[str, Column]]) -> Column:
     return reason
 
 
+#: Rows without a key match nothing; this spreads them over the tasks of a join.
+_SPREAD = "_spread"
+
+
 def _flag_keys(df: DataFrame, keys: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
-    marks = keys.select(*[quoted(k) for k in key]).distinct().withColumn(flag, F.lit(True))
-    return df.join(marks, on=list(key), how="left")
+    marks = keys.select(*[quoted(k) for k in key]).distinct().withColumns({flag: F.lit(True), _SPREAD: F.lit(0)})
+    return df.join(marks, on=[*key, _SPREAD], how="left")
 
 
 def flag_rejects(
@@ -86,7 +90,9 @@ def flag_rejects(
     keep: str = "last",
 ) -> DataFrame:
     """Add a ``reason`` column: the first failing check of each row, NULL if it passes."""
+    anywhere = F.pmod(F.hash(*[quoted(c) for c in df.columns]), F.lit(4096))
     flagged = df.withColumn(REASON, first_failing(row_checks))
+    flagged = flagged.withColumn(_SPREAD, F.when(null_in(key), anywhere).otherwise(F.lit(0)))
     if parent is not None:
         pkey = list(parent_key or key)
         parents = parent.select(*[quoted(p).alias(k) for p, k in zip(pkey, key)])
@@ -102,10 +108,11 @@ def flag_rejects(
     if order_by:
         # Rows equal in the ordering are told apart by their other columns.
         ranking = [*order_by, *[c for c in df.columns if c not in key and c not in order_by]]
-        survivors = flagged.where(F.col(REASON).isNull()).groupBy(*[quoted(k) for k in key]).agg(
+        contenders = flagged.where(F.col(REASON).isNull() & ~null_in(key))
+        survivors = contenders.groupBy(*[quoted(k) for k in key], _SPREAD).agg(
             survivor_order(key, ranking, keep)
         )
-        flagged = flagged.join(survivors, on=list(key), how="left")
+        flagged = flagged.join(survivors, on=[*key, _SPREAD], how="left")
         mine = F.struct(*[quoted(c) for c in ranking])
         beaten = ~null_in(key) & F.col("_survivor").isNotNull() & ~mine.eqNullSafe(F.col("_survivor"))
         flagged = flagged.withColumn(

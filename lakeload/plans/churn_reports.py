@@ -1,8 +1,7 @@
 """Reports over the subscriber base of the churn workbooks.
 
 The subscriber base is one row per CustomerID: the row from the greatest
-workbook path, then row number, picked by an aggregate (see
-:func:`lakeload.operators.dedupe.pick_per_key`), with values converted as
+workbook path, then row number, picked by aggregates, with values converted as
 curation converts them.  Every report is then one aggregation, grouping set
 or small ranking over that base.
 """
@@ -13,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.functions.casts import convert
-from lakeload.operators.dedupe import pick_per_key
+from lakeload.functions.casts import convert, trimmed
 from lakeload.operators.sequences import with_global_position
 from lakeload.operators.topk import dense_rank_desc, top_k_per_group
 from lakeload.plans.churn import KEY, ChurnInputs, data_rows
@@ -37,13 +35,16 @@ SERVICES = (
 def subscriber_base(sheet_rows: DataFrame, inputs: ChurnInputs) -> DataFrame:
     """One converted row per CustomerID, with the raw sheet columns kept and a ``churned`` flag."""
     rows = data_rows(sheet_rows).where(F.col(KEY).isNotNull())
-    latest = pick_per_key(rows, [KEY], ["workbook", "row_num"], keep="last")
+    # One aggregate for each column, so that a report reads only those it uses.
+    # Rows of the same workbook and number are copies.
+    place = F.struct("workbook", "row_num")
+    latest = rows.groupBy(KEY).agg(*[F.max_by(F.col(f"`{c}`"), place).alias(c) for c in rows.columns if c != KEY])
     typed = {}
     for m in inputs.analytics_mapping + inputs.customer_info_mapping:
         if m.sink != KEY:
             typed.setdefault(m.sink, convert(F.col(f"`{m.source}`"), m.data_type).alias(m.sink))
     raw = [F.col(f"`{c}`") for c in latest.columns if c != KEY and c not in typed]
-    churned = F.coalesce(F.lower(F.trim(F.col("Churn_Label"))) == F.lit("yes"), F.lit(False))
+    churned = F.coalesce(F.lower(trimmed(F.col("Churn_Label"))) == F.lit("yes"), F.lit(False))
     return latest.select(F.col(KEY), *typed.values(), *raw, churned.alias("churned"))
 
 

@@ -81,6 +81,10 @@ def _sheet_part(z: zipfile.ZipFile, sheet: str) -> str:
     raise SheetNotFound(f"sheet {sheet!r} has no part")
 
 
+#: Characters that XML can't hold or would change are written by their code, as in ``_x000D_``.
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+
+
 def _text_of(si: ET.Element) -> str:
     """Text of a shared or inline string: plain, or the runs of rich text (not phonetic hints)."""
     parts = []
@@ -90,7 +94,7 @@ def _text_of(si: ET.Element) -> str:
         elif child.tag == _q("r"):
             for t in child.iter(_q("t")):
                 parts.append(t.text or "")
-    return "".join(parts)
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), "".join(parts))
 
 
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:

@@ -99,3 +99,10 @@ def test_frequent_key_spreads_over_files(spark, tmp_path):
     rows = spark.range(20000).withColumn("city", F.lit("Springfield"))
     write_clustered(rows, str(tmp_path / "c"), ["city"], num_partitions=8)
     assert len(list((tmp_path / "c").glob("part-*.parquet"))) >= 4
+
+
+def test_report_reads_only_the_columns_it_uses(spark, sf0001):
+    from lakeload.plans.churn_reports import churn_rate_by_contract
+
+    plan = churn_rate_by_contract(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Contract" in plan and "Monthly_Charges" not in plan and "Churn_Reason" not in plan
