@@ -1,7 +1,7 @@
 """Remove passages that repeat across a corpus, by runs of consecutive sentences.
 
 From every sentence on, the shortest run of at least two sentences and
-``RUN_WORDS`` words is hashed.  Of the places where a run stands, the first one
+``RUN_WORDS`` words is hashed, and the shortest one that ends with each line.  Of the places where a run stands, the first one
 (by id, then by place) stays; sentences that any other place covers are removed.
 """
 
@@ -46,9 +46,19 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.append(starts[1:], n)
             texts = np.searchsorted(starts, words.bounds)  # sentences before each text
             text = np.repeat(np.arange(len(texts) - 1), np.diff(texts))
-            last = np.maximum(np.searchsorted(ends, starts + RUN_WORDS), np.arange(len(starts)) + 1)
+            each = np.arange(len(starts))
+            last = np.maximum(np.searchsorted(ends, starts + RUN_WORDS), each + 1)
             runs = np.flatnonzero(last < texts[text + 1])
-            last, text, starts = last[runs], text[runs], starts[runs]
+            # Where a line or text ends, also the shortest run up to there, else its last words would be in none.
+            lines = np.cumsum(piece.data == 10)
+            final = ends == words.bounds[text + 1]
+            inner = np.flatnonzero(~final)
+            final[inner] = lines[words.starts[ends[inner]]] > lines[words.ends[ends[inner] - 1] - 1]
+            closing = np.flatnonzero(final)
+            begin = np.minimum(np.searchsorted(starts, ends[closing] - RUN_WORDS, "right") - 1, closing - 1)
+            fits = (begin >= texts[text[closing]]) & (last[begin] != closing)
+            runs, last = np.append(runs, begin[fits]), np.append(last[runs], closing[fits])
+            text, starts = text[runs], starts[runs]
             up, down = powers(n + 1)
             keys = []
             for hashes in (words.hashes, mix(words.hashes)):
