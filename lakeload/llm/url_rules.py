@@ -121,6 +121,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
 
 def page_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str]] = DEFAULT_RULES) -> DataFrame:
     """Host, path, winning rule and verdict of every page."""
-    table = spark.createDataFrame(list(rules), "rule string, verdict string")
+    rows = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in rules])
+    table = spark.range(1).select(F.inline(rows))
     judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), table)
     return judged.select("page_id", "host", "path", "rule", "verdict")
