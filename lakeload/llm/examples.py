@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,3 +15,11 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, limit: int, id_co
     """
     chosen = labels.where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(limit)
     return documents.join(F.broadcast(chosen), id_col)
+
+
+def array_rows(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The rows of a column of number arrays, as views of one buffer."""
+    rows = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
+    ends = rows.offsets.to_numpy()
+    values = rows.values.to_numpy(zero_copy_only=False)
+    return [values[a:b] for a, b in zip(ends[:-1], ends[1:])]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.llm.examples import labelled_examples
+from lakeload.llm.examples import array_rows, labelled_examples
 from lakeload.llm.words import TextSlice, spaced_words, text_slices
 from lakeload.session import read_table
 
@@ -113,8 +113,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, grade: Column, id_col:
     rated = labels.select(id_col, grade.cast("int").alias("grade")).where("grade >= 0")
     texts = documents.select(id_col, F.col(text_col).alias("text"))
     examples = labelled_examples(texts, rated, MAX_EXAMPLES, id_col).select("grade", "text")
-    table = examples.mapInArrow(_example_features, "grade int, features array<int>, shares array<float>").toPandas()
-    return fit_grades(table["grade"].to_numpy(np.int64), list(table["features"]), list(table["shares"]))
+    table = examples.mapInArrow(_example_features, "grade int, features array<int>, shares array<float>").toArrow()
+    return fit_grades(table["grade"].to_numpy().astype(np.int64), array_rows(table["features"]), array_rows(table["shares"]))
 
 
 def _score(model):

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm.examples import labelled_examples
+from lakeload.llm.examples import array_rows, labelled_examples
 from lakeload.llm.words import TextSlice, plain_words, text_slices
 from lakeload.session import read_table
 
@@ -200,9 +200,9 @@ def score_by_examples(documents: DataFrame, labels: DataFrame, label_col: str, i
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rated = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1)")
     examples = labelled_examples(texts, rated, MAX_EXAMPLES, "id").select("id", "label", "text")
-    table = examples.mapInArrow(_terms, "id long, label int, terms array<long>, counts array<int>").toPandas().sort_values("id")
-    terms = [np.array(x, np.int64).view(np.uint64) for x in table["terms"]]
-    index = ExampleIndex(table["id"].tolist(), table["label"].to_numpy(float), terms, list(table["counts"]))
+    table = examples.mapInArrow(_terms, "id long, label int, terms array<long>, counts array<int>").toArrow().sort_by("id")
+    terms = [x.view(np.uint64) for x in array_rows(table["terms"])]
+    index = ExampleIndex(table["id"].to_pylist(), table["label"].to_numpy().astype(float), terms, array_rows(table["counts"]))
     shared = documents.sparkSession.sparkContext.broadcast(index)
     scored = texts.mapInArrow(_score(shared), "id long, score double, nearest array<long>, similarity array<double>")
     return scored.withColumnRenamed("id", id_col)
