@@ -23,7 +23,7 @@ from lakeload.llm.words import TextSlice, spaced_words, text_slices
 from lakeload.session import read_table
 
 #: Labelled documents that the model is fitted on, at most.
-MAX_EXAMPLES = 8000
+MAX_EXAMPLES = 4000
 WORD_FEATURES = 1 << 15
 SHAPE_FEATURES = 1 << 10
 _SIZE = WORD_FEATURES + SHAPE_FEATURES
