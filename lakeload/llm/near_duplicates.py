@@ -7,11 +7,12 @@ minhashes serve 144 tables of four.
 
 Tables only bring documents together in families.  Links are then found
 exactly inside a family, without comparing all its pairs: every member is
-described by its *difference* from one central member, the pivot.  Members
-close enough to the pivot are linked through it, whatever their number.  For
-each other member, a partner nearer to the pivot must share more than a known
-part of its own difference, so looking up its few rarest differing shingles
-finds every partner; those candidates are confirmed on their whole sets.
+described by its *difference* from one central member, the pivot: the one
+nearest to the set of shingles that most members have.  Members close enough
+to the pivot are linked through it, whatever their number.  For each other
+member, a partner nearer to the pivot must share more than a known part of its
+own difference, so looking up its few rarest differing shingles finds every
+partner; those candidates are confirmed on their whole sets.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm.components import connected_components
@@ -107,24 +108,25 @@ def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pivot_sizes.append(len(pivot))
             found.append(np.setxor1d(shingles, pivot, assume_unique=True).view(np.int64))
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        members = pa.array(rows, pa.int32())
+        kept = pa.array(rows, pa.int32())
         yield pa.RecordBatch.from_arrays(
             [
-                batch["id"].take(members),
-                batch["pivot"].take(members),
+                batch["id"].take(kept),
+                batch["pivot"].take(kept),
+                batch["members"].take(kept),
                 pa.array(sizes, pa.int64()),
                 pa.array(pivot_sizes, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *found]))),
             ],
-            ["id", "pivot", "n", "n_pivot", "diff"],
+            ["id", "pivot", "members", "n", "n_pivot", "diff"],
         )
 
 
 def _families(classes: DataFrame) -> DataFrame:
-    """``(id, pivot, slices)`` of the documents that meet another one in some table.
+    """``(id, pivot, members)`` of the documents that meet another one in some table.
 
-    The pivot is the member whose short keys most others share: among copies
-    of one text, the text that they were made from.
+    The pivot is the member whose short keys most others share, ``members`` the
+    size of the family.
     """
     keys = classes.select("id", F.posexplode("keys").alias("place", "key"))
     common = keys.groupBy("key").agg(F.count("*").alias("sharers")).where("sharers > 1")
@@ -150,25 +152,79 @@ def _families(classes: DataFrame) -> DataFrame:
     edges = led.select(ties.alias("tie")).select("tie.*")
     members = connected_components(edges).withColumnsRenamed({"node": "id", "component": "family"})
     members = members.join(sharing.select("id", "rank"), "id")
-    pivots = members.groupBy("family").agg(
-        F.max("rank")["id"].alias("pivot"), F.ceil(F.count("*") / FAMILY_SLICE).alias("slices")
-    )
-    return members.join(pivots, "family").select("id", "pivot", "slices")
+    pivots = members.groupBy("family").agg(F.max("rank")["id"].alias("pivot"), F.count("*").alias("members"))
+    return members.join(pivots, "family").select("id", "pivot", "members")
+
+
+def _slice() -> Column:
+    """The slice of its family that a document is in."""
+    return F.expr(f"pmod(xxhash64(id), ceil(members / {FAMILY_SLICE}))").alias("slice")
+
+
+def _all_slices() -> Column:
+    return F.expr(f"sequence(0L, ceil(members / {FAMILY_SLICE}) - 1)")
 
 
 def _with_differences(documents: DataFrame, families: DataFrame) -> DataFrame:
     """The members' differences from their pivot; every slice of a family gets a copy of it."""
-    slices = F.when(F.col("id") == F.col("pivot"), F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("id"), "slices"))
-    )
+    slices = F.when(F.col("id") == F.col("pivot"), _all_slices()).otherwise(F.array(_slice()))
     return (
         documents.join(families, "id")
-        .select("id", "text", "pivot", F.explode(slices).alias("slice"))
+        .select("id", "text", "pivot", "members", F.explode(slices).alias("slice"))
         .repartition("pivot", "slice")
         .sortWithinPartitions("pivot", "slice", F.col("id") != F.col("pivot"))
-        .select("id", "text", "pivot")
-        .mapInArrow(_differences, "id long, pivot long, n long, n_pivot long, diff array<long>")
+        .select("id", "text", "pivot", "members")
+        .mapInArrow(_differences, "id long, pivot long, members long, n long, n_pivot long, diff array<long>")
+    )
+
+
+def _with_central_pivots(members: DataFrame) -> DataFrame:
+    """The same table with every family described from its most central member.
+
+    Seen from a pivot with changes of its own, all other members differ in the
+    same shingles, which would make most pairs of them candidates.  The set of
+    shingles that more than half of a family have is free of the changes of
+    single members; the member nearest to it becomes the pivot.
+    """
+    sliced = members.withColumn("slice", _slice())
+    usual = (
+        members.select("pivot", "members", F.explode("diff").alias("s"))
+        .groupBy("pivot", "members", "s")
+        .agg(F.count("*").alias("sharers"))
+        .where("2 * sharers > members")
+        .groupBy("pivot", "members")
+        .agg(F.collect_list("s").alias("centre"))
+        .select("pivot", "centre", F.explode(_all_slices()).alias("slice"))
+    )
+    distance = F.expr("size(diff) + size(centre) - 2 * size(array_intersect(diff, centre))")
+    nearest = (
+        sliced.join(usual, ["pivot", "slice"])
+        .where(distance < F.size("centre"))
+        .groupBy("pivot")
+        .agg(F.min(F.struct(distance.alias("distance"), "id"))["id"].alias("id"))
+    )
+    central = members.join(nearest, ["pivot", "id"]).checkpoint()
+    shifts = central.select(
+        "pivot",
+        F.explode(_all_slices()).alias("slice"),
+        F.col("id").alias("central_id"),
+        F.col("n").alias("n_central"),
+        F.col("diff").alias("shift"),
+    )
+    shifted = F.array_union(F.array_except("diff", "shift"), F.array_except("shift", "diff"))
+    others = (
+        sliced.join(shifts, ["pivot", "slice"], "left")
+        .where("central_id IS NULL OR id != central_id")
+        .select(
+            "id",
+            F.coalesce("central_id", "pivot").alias("pivot"),
+            "members",
+            "n",
+            F.coalesce("n_central", "n_pivot").alias("n_pivot"),
+            F.when(F.col("central_id").isNull(), F.col("diff")).otherwise(shifted).alias("diff"),
+        )
     )
+    return others.union(central.selectExpr("pivot", "id", "members", "n_pivot", "n", "diff"))
 
 
 def _links(members: DataFrame) -> DataFrame:
@@ -178,8 +234,10 @@ def _links(members: DataFrame) -> DataFrame:
     their union are shared exactly if 7 d <= the sum of their sizes.
     """
     members = members.withColumn("d", F.size("diff")).withColumn("near", F.expr("7 * d <= n + n_pivot"))
-    unsettled = members.where("NOT near").select("pivot").distinct()
-    shingles = members.join(unsettled, "pivot", "left_semi").withColumn("s", F.explode("diff")).drop("diff")
+    unsettled = members.where("NOT near").select("pivot", "members").distinct()
+    unsettled = unsettled.select("pivot", F.explode(_all_slices()).alias("slice"))
+    shingles = members.withColumn("slice", _slice()).join(unsettled, ["pivot", "slice"], "left_semi")
+    shingles = shingles.withColumn("s", F.explode("diff")).drop("diff", "slice", "members")
     counts = shingles.groupBy("pivot", "s").agg(F.count("*").alias("sharers")).where("sharers > 1")
     shared = shingles.join(counts, ["pivot", "s"])
     # A partner that is not linked to the pivot, and no nearer to it, shares at
@@ -222,7 +280,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     known = sketches.where("n > 0 AND id IS NOT NULL")
     classes = known.groupBy(*same_set).agg(F.min("id").alias("id"), F.any_value("keys").alias("keys")).checkpoint()
     _with_differences(texts, _families(classes)).write.parquet(f"{folder}/differences")
-    components = connected_components(_links(spark.read.parquet(f"{folder}/differences")))
+    _with_central_pivots(spark.read.parquet(f"{folder}/differences")).write.parquet(f"{folder}/members")
+    components = connected_components(_links(spark.read.parquet(f"{folder}/members")))
     first = classes.join(components.withColumnRenamed("node", "id"), "id", "left")
     first = first.select(*same_set, F.coalesce("component", "id").alias("class_component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("class_component", "id"))
