@@ -8,7 +8,7 @@ or small ranking over that base.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -207,6 +207,52 @@ def subscriber_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(KEY, changed.alias("changed")).where(F.size("changed") > 0)
 
 
+def subscriber_churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a subscriber's churn label or contract from one export to the next.
+
+    Exports follow each other by workbook path.  Case and surrounding white
+    space make no difference; the values are returned as exported.
+    """
+    columns = [KEY, "workbook", "row_num", "Churn_Label", "Contract"]
+    older = read_table(spark, data_dir, "subscriber_exports").select(*columns, F.lit(0).alias("current"))
+    sheet = data_rows(read_table(spark, data_dir, "churn_sheet")).select(*columns, F.lit(1).alias("current"))
+    values = F.struct(F.col("Churn_Label").alias("churn"), F.col("Contract").alias("contract"))
+    exported = (
+        older.union(sheet)
+        .where(F.col(KEY).isNotNull())
+        .groupBy(KEY, "workbook")
+        .agg(F.max_by(values, F.struct("row_num", "current")).alias("new"))
+    )
+    successive = Window.partitionBy(KEY).orderBy("workbook")
+    pairs = exported.select(
+        KEY, "new", F.lag("new").over(successive).alias("old"),
+        F.lag("workbook").over(successive).alias("old_workbook"), F.col("workbook").alias("new_workbook"),
+    ).where("old_workbook IS NOT NULL")
+    attributes = F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.col(f"old.{a}").alias("old_value"), F.col(f"new.{a}").alias("new_value"))
+        for a in ("churn", "contract")
+    ])
+    plain = lambda c: F.lower(trimmed(F.col(c)))
+    return (
+        pairs.select(KEY, F.inline(attributes), "old_workbook", "new_workbook")
+        .where(~plain("old_value").eqNullSafe(plain("new_value")))
+    )
+
+
+def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier estimate, per contract type, of the share of subscribers who stay beyond each tenure.
+
+    A subscriber who has not churned counts as at risk up to the present tenure.
+    """
+    base = _base(spark, data_dir).where("Tenure >= 0")
+    months = base.groupBy(F.col("Contract").alias("contract"), F.col("Tenure").alias("tenure")).agg(*_counts())
+    by_contract = Window.partitionBy("contract")
+    later = by_contract.orderBy(F.desc("tenure"))
+    at_risk = months.select("contract", "tenure", F.sum("subscribers").over(later).alias("at_risk"), "churned")
+    stayed = F.product(1 - F.col("churned") / F.col("at_risk")).over(by_contract.orderBy("tenure"))
+    return at_risk.withColumn("survival", stayed)
+
+
 # Columns the churn classifier uses: categorical text and numeric.
 MODEL_CATEGORIES = (
     "Gender", "Partner", "Dependents", "PhoneService", "MultipleLines", "InternetService", "OnlineSecurity",
@@ -367,3 +413,33 @@ c AS (
   FROM j)
 SELECT * FROM c WHERE len(changed) > 0
 """
+
+SUBSCRIBER_CHURN_HISTORY_SQL = """
+WITH rows AS (
+  SELECT CustomerID, workbook, row_num, 0 AS current, Churn_Label, Contract FROM subscriber_exports
+  UNION ALL
+  SELECT CustomerID, workbook, row_num, 1, Churn_Label, Contract FROM churn_sheet WHERE sheet = 'Telco_Churn'),
+exported AS (
+  SELECT * FROM rows WHERE CustomerID IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY CustomerID, workbook ORDER BY row_num DESC, current DESC) = 1),
+long AS (
+  SELECT CustomerID, workbook, 'churn' AS attribute, Churn_Label AS v FROM exported
+  UNION ALL SELECT CustomerID, workbook, 'contract', Contract FROM exported),
+pairs AS (
+  SELECT CustomerID, attribute, lag(v) OVER w AS old_value, v AS new_value,
+         lag(workbook) OVER w AS old_workbook, workbook AS new_workbook
+  FROM long WINDOW w AS (PARTITION BY CustomerID, attribute ORDER BY workbook))
+SELECT * FROM pairs
+WHERE old_workbook IS NOT NULL AND lower(trim(old_value)) IS DISTINCT FROM lower(trim(new_value))
+"""
+
+CHURN_SURVIVAL_CURVE_SQL = f"""
+WITH {_SUBS},
+months AS (SELECT Contract AS contract, tenure, count(*) AS n, count(*) FILTER (churned) AS churned
+           FROM base WHERE tenure >= 0 GROUP BY 1, 2),
+risk AS (SELECT a.contract, a.tenure, a.churned, CAST(sum(b.n) AS BIGINT) AS at_risk
+         FROM months a JOIN months b ON a.contract IS NOT DISTINCT FROM b.contract AND b.tenure >= a.tenure GROUP BY 1, 2, 3)
+SELECT contract, tenure, at_risk, churned,
+       product(1 - churned / at_risk) OVER (PARTITION BY contract ORDER BY tenure) AS survival
+FROM risk
+"""

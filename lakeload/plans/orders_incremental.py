@@ -209,6 +209,30 @@ def orders_dim_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("order_id", "status", F.col("source_rows").cast("bigint"), F.col("target_rows").cast("bigint"))
 
 
+def drift_by_day(source: DataFrame, target: DataFrame, key: str, compared: list[str], date: str) -> DataFrame:
+    """Per day, how many keys the target misses, will get with the next load, has extra or holds changed.
+
+    A missing key is pending if one of its source rows is newer than the
+    target's mark, since the next incremental load brings it.  A key's day is
+    that of its earliest date in the source, for extra keys in the target.
+    """
+    mark = mark_text(target, date)
+    first = source.groupBy(key).agg(F.min(date).alias("source_first"), F.max(date).alias("source_last"))
+    extra = target.groupBy(key).agg(F.min(date).alias("target_first"))
+    keys = reconcile(source, target, key, compared).join(first, key, "left").join(extra, key, "left")
+    reached = F.lit(True) if mark is None else F.col("source_last") > mark_literal(mark, source.schema[date].dataType)
+    status = F.when((F.col("status") == "missing") & reached, F.lit("pending")).otherwise(F.col("status"))
+    day = F.when(F.col("status") == "extra", F.col("target_first")).otherwise(F.col("source_first"))
+    counts = [F.count_if(F.col("state") == s).alias(s) for s in ("missing", "pending", "extra", "changed")]
+    return keys.select(F.to_date(day).alias("order_day"), status.alias("state")).groupBy("order_day").agg(*counts)
+
+
+def orders_dim_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, pending, extra and changed orders of the analytical table per day, to size a repair."""
+    target = read_table(spark, data_dir, "orders_dim")
+    return drift_by_day(_source(spark, data_dir), target, "order_id", ["customer_id", "quantity", "order_date"], MARK_COLUMN)
+
+
 def orders_dim_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the analytical table that occur more than once."""
     dim = read_table(spark, data_dir, "orders_dim")
@@ -321,8 +345,8 @@ UNION ALL
 SELECT * FROM src WHERE NOT (SELECT has_conflict FROM conflict)
 """
 
-ORDERS_DIM_RECONCILE_SQL = """
-WITH s AS (SELECT DISTINCT order_id, customer_id, quantity, order_date FROM order_source WHERE order_id IS NOT NULL),
+_RECONCILE_CTE = """
+s AS (SELECT DISTINCT order_id, customer_id, quantity, order_date FROM order_source WHERE order_id IS NOT NULL),
 t AS (SELECT DISTINCT order_id, customer_id, quantity, order_date FROM orders_dim WHERE order_id IS NOT NULL),
 only_s AS (SELECT * FROM s EXCEPT SELECT * FROM t),
 only_t AS (SELECT * FROM t EXCEPT SELECT * FROM s),
@@ -335,7 +359,23 @@ status AS (
               WHEN ids.order_id IN (SELECT order_id FROM only_s UNION SELECT order_id FROM only_t) THEN 'changed' END AS status,
          coalesce(sc.n, 0) AS source_rows, coalesce(tc.n, 0) AS target_rows
   FROM ids LEFT JOIN sc USING (order_id) LEFT JOIN tc USING (order_id))
-SELECT * FROM status WHERE status IS NOT NULL
+"""
+
+ORDERS_DIM_RECONCILE_SQL = f"WITH {_RECONCILE_CTE} SELECT * FROM status WHERE status IS NOT NULL"
+
+ORDERS_DIM_DRIFT_SQL = f"""
+WITH {_RECONCILE_CTE},
+dated AS (
+  SELECT status, CAST(CASE WHEN status = 'extra' THEN (SELECT min(order_date) FROM orders_dim d WHERE d.order_id = x.order_id)
+                           ELSE (SELECT min(order_date) FROM order_source o WHERE o.order_id = x.order_id) END AS DATE) AS order_day,
+         {_MARK} IS NULL OR EXISTS (SELECT 1 FROM order_source o WHERE o.order_id = x.order_id AND o.order_date > {_MARK}) AS reached
+  FROM status x WHERE status IS NOT NULL)
+SELECT order_day,
+       count(*) FILTER (status = 'missing' AND NOT reached) AS missing,
+       count(*) FILTER (status = 'missing' AND reached) AS pending,
+       count(*) FILTER (status = 'extra') AS extra,
+       count(*) FILTER (status = 'changed') AS changed
+FROM dated GROUP BY order_day
 """
 
 ORDERS_DIM_DUPLICATE_AUDIT_SQL = """

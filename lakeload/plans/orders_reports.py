@@ -22,6 +22,21 @@ def distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_source").distinct()
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order month ordered again in the months after it.
+
+    The windows see one row for each month of a customer or cohort, however
+    many orders there are.
+    """
+    orders = read_table(spark, data_dir, "order_source").where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    active = orders.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("customer_id")).alias("cohort_month")
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = active.select("month", cohort).groupBy("cohort_month", since).agg(F.count("*").alias("customers"))
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("retention", F.col("customers").cast("double") / everyone)
+
+
 def daily_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and distinct customers per calendar day."""
     rows = distinct_orders(spark, data_dir).where(F.col("order_date").isNotNull())
@@ -203,3 +218,14 @@ c AS (SELECT customer_id, count(*) AS n FROM d GROUP BY customer_id)
 SELECT customer_id, n / (SELECT count(*) FROM d)::DOUBLE AS share FROM c
 WHERE customer_id IS NOT NULL AND n / (SELECT count(*) FROM d)::DOUBLE >= 0.01
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH o AS (SELECT customer_id, date_trunc('month', order_date) AS m FROM order_source
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, min(m) AS first_month FROM o GROUP BY 1),
+size AS (SELECT first_month, count(*) AS n FROM f GROUP BY 1)
+SELECT CAST(first_month AS DATE) AS cohort_month, CAST(date_diff('month', first_month, m) AS INTEGER) AS months_since,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id)::DOUBLE / any_value(n) AS retention
+FROM o JOIN f USING (customer_id) JOIN size USING (first_month)
+GROUP BY first_month, m
+"""

@@ -68,6 +68,10 @@ CASES = {
     "multi_source_load": (ms.multi_source_load, ms.MULTI_SOURCE_LOAD_SQL),
     "customer_revenue": (ms.customer_revenue, ms.CUSTOMER_REVENUE_SQL),
     "incremental_daily_replay": (oi.incremental_daily_replay, oi.INCREMENTAL_DAILY_REPLAY_SQL),
+    "orders_dim_drift": (oi.orders_dim_drift, oi.ORDERS_DIM_DRIFT_SQL),
+    "customer_cohort_retention": (orp.customer_cohort_retention, orp.CUSTOMER_COHORT_RETENTION_SQL),
+    "subscriber_churn_history": (cr.subscriber_churn_history, cr.SUBSCRIBER_CHURN_HISTORY_SQL),
+    "churn_survival_curve": (cr.churn_survival_curve, cr.CHURN_SURVIVAL_CURVE_SQL),
     "orders_reject_log": (ms.orders_reject_log, ms.ORDERS_REJECT_LOG_SQL),
     "customers_reject_log": (ms.customers_reject_log, ms.CUSTOMERS_REJECT_LOG_SQL),
     "customer_info_reject_log": (churn.customer_info_reject_log, churn.CUSTOMER_INFO_REJECT_LOG_SQL),
