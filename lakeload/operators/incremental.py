@@ -16,7 +16,7 @@ from decimal import Decimal
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,8 +66,8 @@ def incremental_load(
     default); the rest of the target's columns are NULL.  The mark is
     looked up in the target unless the caller, as the only writer, passes
     the mark it already knows.  Returns the mark used, the number of rows
-    appended and the mark after the append (from one aggregate over the new
-    rows, so the target is not read again).
+    appended and the mark after the append.  Both are observed on the very rows
+    that the one write takes, so they hold even if the source grows meanwhile.
     """
     if mark is ...:
         mark = mark_text(target.read(), column)
@@ -75,9 +75,11 @@ def incremental_load(
     if columns is not None:
         new = new.select(*[quoted(c) for c in columns])
     aligned = align_to(new, target.schema)
-    stats = aligned.agg(F.count(F.lit(1)).alias("rows"), F.max(quoted(column)).cast(T.StringType()).alias("top")).first()
-    if stats["rows"]:
-        target.append(aligned)
+    written = Observation()
+    target.append(
+        aligned.observe(written, F.count(F.lit(1)).alias("rows"), F.max(quoted(column)).cast(T.StringType()).alias("top"))
+    )
+    stats = written.get
     top = stats["top"]
     after = mark if top is None else (top if mark is None else max_text(mark, top, source.schema[column].dataType))
     return IncrementalResult(mark, int(stats["rows"]), after)
