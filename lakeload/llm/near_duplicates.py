@@ -10,9 +10,10 @@ exactly inside a family, without comparing all its pairs: every member is
 described by its *difference* from one central member, the pivot: the one
 nearest to the set of shingles that most members have.  Members close enough
 to the pivot are linked through it, whatever their number.  For each other
-member, a partner nearer to the pivot must share more than a known part of its
-own difference, so looking up its few rarest differing shingles finds every
-partner; those candidates are confirmed on their whole sets.
+member, a partner that is linked to the pivot or nearer to it must share more
+than a known part of its own difference, so looking up the partner's few rarest
+differing shingles finds every pair; those candidates are confirmed on their
+whole sets.
 """
 
 from __future__ import annotations
@@ -242,17 +243,18 @@ def _links(members: DataFrame) -> DataFrame:
     shared = shingles.join(counts, ["pivot", "s"])
     # A partner that is not linked to the pivot, and no nearer to it, shares at
     # least `need` of the d differing shingles, so one of any d - need + 1.  Take
-    # the rarest; those that no other member has are not among `shared`.
+    # the rarest; those that no other member has are not among `shared`.  For a
+    # near member the first bound is the greatest and holds for nearer partners too.
     need = F.expr("greatest((7 * d + n_pivot - n) div 14 + 1, ceil((6 * d - n) / 6), 1)")
     rarest = F.array_sort(F.collect_list(F.struct("sharers", "s")))
     probes = (
-        shared.groupBy("pivot", "id", "n", "n_pivot", "d")
+        shared.groupBy("pivot", "id", "n", "n_pivot", "d", "near")
         .agg(rarest.alias("shared"))
         .withColumn("probes", F.greatest(F.lit(0), F.size("shared") - need + 1).cast("int"))
-        .select("pivot", F.col("id").alias("a"), F.col("d").alias("d_a"), F.explode(F.slice("shared", F.lit(1), F.col("probes"))["s"]).alias("s"))
+        .select("pivot", F.col("id").alias("a"), F.col("d").alias("d_a"), F.col("near").alias("near_a"), F.explode(F.slice("shared", F.lit(1), F.col("probes"))["s"]).alias("s"))
     )
     far = shared.where("NOT near").select("pivot", "s", F.col("id").alias("b"), F.col("d").alias("d_b"))
-    candidates = probes.join(far, ["pivot", "s"]).where("d_a < d_b OR d_a = d_b AND a < b").select("a", "b").distinct()
+    candidates = probes.join(far, ["pivot", "s"]).where("near_a OR d_a < d_b OR d_a = d_b AND a < b").select("a", "b").distinct()
     whole = lambda x: members.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("diff").alias(f"diff_{x}"))
     apart = F.expr("size(diff_a) + size(diff_b) - 2 * size(array_intersect(diff_a, diff_b))")
     confirmed = candidates.join(whole("a"), "a").join(whole("b"), "b").where(7 * apart <= F.col("n_a") + F.col("n_b"))
