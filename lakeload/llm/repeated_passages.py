@@ -1,8 +1,12 @@
-"""Remove passages that repeat across a corpus, by runs of consecutive sentences.
-
-From every sentence on, the shortest run of at least two sentences and
-``RUN_WORDS`` words is hashed, and the shortest one that ends with each line.  Of the places where a run stands, the first one
-(by id, then by place) stays; sentences that any other place covers are removed.
+"""Remove passages that repeat across a corpus, by runs of consecutive parts of sentences.
+
+Sentences are cut into parts where the words themselves say so, so that equal
+passages are cut alike wherever they stand, also in the middle of a sentence.
+From every part on, the shortest run of at least ``RUN_WORDS`` words is hashed,
+and the shortest one that ends with each line.  Of the places where a run
+stands, the first one (by id, then by place) stays; parts that any other place
+covers are removed.  Of a passage that begins or ends within a sentence, the
+few words before its first cut or after its last one stay.
 """
 
 from __future__ import annotations
@@ -11,29 +15,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.llm.words import TextSlice, Words, mix, powers, spaced_words, text_slices
+from lakeload.llm.words import TextSlice, Words, constants, mix, powers, spaced_words, text_slices
 from lakeload.session import read_table
 
 RUN_WORDS = 40
-#: A longer sentence counts as several.
-SENTENCE_WORDS = 24
+#: Inside sentences, one word in so many begins a part.
+PART_WORDS = 8
+
 
+def part_starts(piece: TextSlice, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each part, and the number of the sentence that it is in.
 
-def sentence_starts(piece: TextSlice, words: Words) -> np.ndarray:
-    """The first word of each sentence: after ``.``, ``!`` or ``?``, after a line break, or where a long one is cut."""
+    Sentences begin after ``.``, ``!`` or ``?`` and after a line break; parts also
+    at words chosen by their own hash and that of the word before.
+    """
     n = len(words.starts)
     if not n:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     lines = np.cumsum(piece.data == 10)
     closes = np.isin(piece.data[words.ends[:-1] - 1], list(b".!?")) | (lines[words.starts[1:]] > lines[words.ends[:-1] - 1])
     begins = np.append(True, closes)
     begins[words.bounds[:-1][words.bounds[:-1] < n]] = True
-    place = np.arange(n) - np.maximum.accumulate(np.where(begins, np.arange(n), 0))
-    return np.flatnonzero(place % SENTENCE_WORDS == 0)
+    pairs = mix(words.hashes[:-1] * constants(1, 41) + words.hashes[1:])
+    starts = np.flatnonzero(begins | np.append(True, pairs % np.uint64(PART_WORDS) == 0))
+    return starts, np.cumsum(begins)[starts]
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,12 +51,11 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batch["text"]):
             words = piece.words(letters)
             n = len(words.starts)
-            starts = sentence_starts(piece, words)
+            starts, _ = part_starts(piece, words)
             ends = np.append(starts[1:], n)
-            texts = np.searchsorted(starts, words.bounds)  # sentences before each text
+            texts = np.searchsorted(starts, words.bounds)  # parts before each text
             text = np.repeat(np.arange(len(texts) - 1), np.diff(texts))
-            each = np.arange(len(starts))
-            last = np.maximum(np.searchsorted(ends, starts + RUN_WORDS), each + 1)
+            last = np.searchsorted(ends, starts + RUN_WORDS)
             runs = np.flatnonzero(last < texts[text + 1])
             # Where a line or text ends, also the shortest run up to there, else its last words would be in none.
             lines = np.cumsum(piece.data == 10)
@@ -55,7 +63,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             inner = np.flatnonzero(~final)
             final[inner] = lines[words.starts[ends[inner]]] > lines[words.ends[ends[inner] - 1] - 1]
             closing = np.flatnonzero(final)
-            begin = np.minimum(np.searchsorted(starts, ends[closing] - RUN_WORDS, "right") - 1, closing - 1)
+            begin = np.searchsorted(starts, ends[closing] - RUN_WORDS, "right") - 1
             fits = (begin >= texts[text[closing]]) & (last[begin] != closing)
             runs, last = np.append(runs, begin[fits]), np.append(last[runs], closing[fits])
             text, starts = text[runs], starts[runs]
@@ -84,7 +92,7 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         first = 0
         for piece in text_slices(batch["text"].take(pa.array(rows, pa.int32()))):
             words = piece.words(letters)
-            starts = sentence_starts(piece, words)
+            starts, sentences = part_starts(piece, words)
             bounds = np.searchsorted(starts, words.bounds)
             for k in range(len(bounds) - 1):
                 drop = np.zeros(bounds[k + 1] - bounds[k], bool)
@@ -95,13 +103,15 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 kept = [piece.data[begin : places[0]]]
                 kept += [piece.data[places[i] : places[i + 1]] for i in np.flatnonzero(~drop)]
                 texts[rows[first + k]] = np.concatenate(kept).tobytes().decode()
-                removed[rows[first + k]] = int(drop.sum())
+                removed[rows[first + k]] = len(np.unique(sentences[bounds[k] : bounds[k + 1]][drop]))
             first += len(bounds) - 1
         yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string()), pa.array(removed, pa.int32())], ["row", "text", "removed"])
 
 
 def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``documents`` with the repeated sentences cut out of the text, and their number in ``removed_sentences``.
+    """``documents`` with the repeated passages cut out of the text.
+
+    ``removed_sentences`` counts the sentences that lost words.
 
     Passages that repeat within one document count too.  Ids should be unique:
     rows that repeat with id and text keep the same text.  Rows without an id,
@@ -110,11 +120,11 @@ def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_
     texts = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = documents.schema[id_col].dataType.simpleString()
     runs = texts.mapInArrow(_runs, f"id {id_type}, key_a long, key_b long, start int, end int")
-    place = F.struct("id", "start")
-    firsts = runs.groupBy("key_a", "key_b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Ranked, the runs are shuffled once; rows that repeat with id and text share their rank.
+    places = Window.partitionBy("key_a", "key_b").orderBy("id", "start")
     repeats = (
-        runs.join(firsts.drop("n"), ["key_a", "key_b"])
-        .where(place != F.col("first"))
+        runs.withColumn("place", F.rank().over(places))
+        .where("place > 1")
         .groupBy("id")
         .agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     )
