@@ -3,8 +3,7 @@
 Sentences are cut into parts where the words themselves say so, so that equal
 passages are cut alike wherever they stand, also in the middle of a sentence.
 From every part on, the shortest run of at least ``RUN_WORDS`` words is hashed,
-and the shortest one that ends with each line.  Of the places where a run
-stands, the first one (by id, then by place) stays; parts that any other place
+and the shortest one that ends with each part.  Of the places where a run stands, the first one (by id, then by place) stays; parts that any other place
 covers are removed.  Of a passage that begins or ends within a sentence, the
 few words before its first cut or after its last one stay.
 """
@@ -57,14 +56,10 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.repeat(np.arange(len(texts) - 1), np.diff(texts))
             last = np.searchsorted(ends, starts + RUN_WORDS)
             runs = np.flatnonzero(last < texts[text + 1])
-            # Where a line or text ends, also the shortest run up to there, else its last words would be in none.
-            lines = np.cumsum(piece.data == 10)
-            final = ends == words.bounds[text + 1]
-            inner = np.flatnonzero(~final)
-            final[inner] = lines[words.starts[ends[inner]]] > lines[words.ends[ends[inner] - 1] - 1]
-            closing = np.flatnonzero(final)
-            begin = np.searchsorted(starts, ends[closing] - RUN_WORDS, "right") - 1
-            fits = (begin >= texts[text[closing]]) & (last[begin] != closing)
+            # Also the shortest run up to each end, else the last words of a passage would be in none.
+            closing = np.arange(len(starts))
+            begin = np.searchsorted(starts, ends - RUN_WORDS, "right") - 1
+            fits = (begin >= texts[text]) & (last[begin] != closing)
             runs, last = np.append(runs, begin[fits]), np.append(last[runs], closing[fits])
             text, starts = text[runs], starts[runs]
             up, down = powers(n + 1)
