@@ -158,18 +158,49 @@ def find_secrets(documents: DataFrame, limits: list[float], id_col: str = "doc_i
 _LONG = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{14}", "hex": r"[0-9a-f]{16}", "random": TOKEN}
 
 
+def _hidden_spans(line: Column, kind: str, limits: list[float]) -> Column:
+    """Start and end of what must not be read of each secret of a kind: of an assignment its value."""
+    pattern = _PATTERNS[kind]
+    matches = F.zip_with(
+        F.transform(F.split(line, pattern, -1), F.length),
+        F.regexp_extract_all(line, F.lit(pattern), F.lit(0)),
+        lambda before, match: F.struct(
+            (before + F.coalesce(F.length(match), F.lit(0))).alias("step"),
+            F.length(F.regexp_extract(match, ASSIGN, 2) if kind == "assign" else match).alias("size"),
+            _is_secret(kind, match, limits).alias("secret"),
+        ),
+    )
+    none = F.array().cast("array<struct<start:int,end:int>>")
+
+    def add(done: Column, match: Column) -> Column:
+        end = done["at"] + match["step"]
+        span = F.array(F.struct((end - match["size"]).alias("start"), end.alias("end")))
+        return F.struct(end.alias("at"), F.when(match["secret"], F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+
+    spans = F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    return F.when(line.rlike(_LONG[kind]), spans).otherwise(none)
+
+
 def redact_secrets(text: Column, limits: list[float], mark: str = "[SECRET]") -> Column:
-    """``text`` with ``mark`` in place of every secret; of an assignment the name stays."""
-    for kind in reversed(KINDS):
-        kept = (lambda m: F.regexp_extract(m, r"(?s)^(.*?[:=]\x20*[\"']?)[A-Za-z0-9+/_.=-]+$", 1)) if kind == "assign" else (lambda m: F.lit(""))
-        pattern = _PATTERNS[kind]
-        parts = F.zip_with(
-            F.split(text, pattern, -1),
-            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-            lambda before, m: F.concat(before, F.when(m.isNull(), "").when(_is_secret(kind, m, limits), F.concat(kept(m), F.lit(mark))).otherwise(m)),
-        )
-        text = F.when(text.rlike(_LONG[kind]), F.array_join(parts, "")).otherwise(text)
-    return text
+    """``text`` with ``mark`` in place of every secret; of an assignment the name stays.
+
+    All kinds are looked for in the original text; secrets that overlap or touch get one mark.
+    """
+
+    def redact(line: Column) -> Column:
+        def cover(done: Column, span: Column) -> Column:
+            seen = F.greatest(done["end"], F.lit(0))
+            longer = F.concat(done["text"], line.substr(seen + 1, span["start"] - seen), F.lit(mark))
+            apart = span["start"] > done["end"]
+            return F.struct(F.greatest(done["end"], span["end"]).alias("end"), F.when(apart, longer).otherwise(done["text"]).alias("text"))
+
+        spans = F.array_sort(F.concat(*(_hidden_spans(line, kind, limits) for kind in KINDS)))
+        rest = lambda done: F.concat(done["text"], line.substr(F.greatest(done["end"], F.lit(0)) + 1, F.length(line)))
+        return F.when(line.rlike(suspect), F.aggregate(spans, F.struct(F.lit(-1).alias("end"), F.lit("").alias("text")), cover, rest)).otherwise(line)
+
+    # No secret goes beyond its line.
+    suspect = "|".join(_LONG.values())
+    return F.when(text.rlike(suspect), F.array_join(F.transform(F.split(text, "\n", -1), redact), "\n")).otherwise(text)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
