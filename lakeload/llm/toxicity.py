@@ -6,6 +6,9 @@ an upper bound for every block; blocks are scored from the highest bound down,
 until no further one can hold a nearer example than those found.  The result is
 exactly that of comparing all examples.
 
+Only terms that go with a label beyond chance are compared.  Under all terms, texts
+on the same subject are nearest, whatever their label.
+
 The neighbours vote with weights that fall with their distance, and leave-one-out
 votes of the examples themselves turn a vote into a probability.
 """
@@ -26,8 +29,6 @@ from lakeload.session import read_table
 
 #: Labelled documents in the index, at most.
 MAX_EXAMPLES = 8000
-#: Terms of the vocabulary, at most: those that tell the labels apart best.
-MAX_TERMS = 2000
 NEIGHBOURS = 25
 BLOCK = 64
 
@@ -82,7 +83,6 @@ class ExampleIndex:
         score = np.where(spread > 0, (ones - n * share) ** 2 / np.maximum(spread, 1e-12), 0)
         often = n >= 5
         chosen = np.flatnonzero(often & (score > 2 * np.log(max(1, often.sum()) / 0.05)))
-        chosen = np.sort(chosen[np.argsort(-score[chosen], kind="stable")[:MAX_TERMS]])
         return found[chosen], np.log((len(labels) + 1) / n[chosen])
 
     def _weigh(self, terms, times, rows, n) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
