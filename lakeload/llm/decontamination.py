@@ -56,7 +56,39 @@ def overlap(part: np.ndarray, passage: np.ndarray) -> float:
     return float(np.isin(part, passage).mean()) if len(part) else 1.0
 
 
-def build_index(items: list[tuple[object, str, str]]) -> ItemIndex:
+class ItemCounts(NamedTuple):
+    """What the weights of words rest on: all items that have words, not only those of one index."""
+
+    items: int
+    words: int
+    longest: int
+    terms: np.ndarray  # hashes in ascending order
+    held: np.ndarray  # for each term the items that hold it
+
+
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    letters = plain_words()
+    for batch in batches:
+        terms = []
+        for part in ("question", "answer"):
+            found = [(x.hashes, x.bounds) for x in (piece.words(letters) for piece in text_slices(batch[part]))]
+            terms.append([hashes[a:b] for hashes, bounds in found for a, b in zip(bounds[:-1], bounds[1:])])
+        both = [np.concatenate(x) for x in zip(*terms)]
+        sizes = pa.array([len(x) for x in both], pa.int64())
+        yield pa.RecordBatch.from_arrays([sizes, pa.array([np.unique(x).view(np.int64) for x in both], pa.list_(pa.int64()))], ["size", "terms"])
+
+
+def count_items(items: DataFrame) -> ItemCounts:
+    """Count the words of all items, and the items that hold each word."""
+    found = items.select("question", "answer").mapInArrow(_item_terms, "size long, terms array<long>").where("size > 0")
+    total = found.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(1))).first()
+    held = found.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("held")).toArrow()
+    terms = held["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    return ItemCounts(*total, terms[order], held["held"].to_numpy()[order])
+
+
+def build_index(items: list[tuple[object, str, str]], counts: ItemCounts) -> ItemIndex:
     """Index ``(id, question, answer)``; items without any word can't be found and are left out."""
     letters = plain_words()
     parts = []
@@ -70,9 +102,10 @@ def build_index(items: list[tuple[object, str, str]]) -> ItemIndex:
     item = np.repeat(np.arange(n), [len(terms) for terms, _ in counted])
     times = np.concatenate([np.zeros(0), *(count for _, count in counted)])
     flat = np.concatenate([np.zeros(0, np.uint64), *(terms for terms, _ in counted)])
-    vocabulary, terms, held = np.unique(flat, return_inverse=True, return_counts=True)
-    idf = np.log(1 + (n - held + 0.5) / (held + 0.5))
-    length = sizes[item] / max(1.0, sizes.sum() / max(1, n))
+    vocabulary, terms = np.unique(flat, return_inverse=True)
+    held = counts.held[np.searchsorted(counts.terms, vocabulary)]
+    idf = np.log(1 + (counts.items - held + 0.5) / (held + 0.5))
+    length = sizes[item] / max(1.0, counts.words / max(1, counts.items))
     gains = idf[terms] * times * (_K1 + 1) / (times + _K1 * (1 - _B + _B * length))
     shares = gains / np.bincount(item, gains, n)[item]
     blocks = -(-n // BLOCK)
@@ -82,8 +115,8 @@ def build_index(items: list[tuple[object, str, str]]) -> ItemIndex:
     order = np.lexsort((item, terms))
     postings = np.searchsorted((terms * blocks + item // BLOCK)[order], np.arange(len(vocabulary) * blocks + 1))
     questions, answers = [q for _, q, _ in parts], [a for _, _, a in parts]
-    ids, size = [id_ for id_, _, _ in parts], int(sizes.max(initial=1))
-    return ItemIndex(ids, size, vocabulary, best, block_best, postings, item[order], shares[order], questions, answers)
+    ids = [id_ for id_, _, _ in parts]
+    return ItemIndex(ids, counts.longest, vocabulary, best, block_best, postings, item[order], shares[order], questions, answers)
 
 
 def retrieve(index: ItemIndex, passage: np.ndarray, term: np.ndarray) -> Iterator[tuple[int, int, float]]:
@@ -174,16 +207,17 @@ def find_contamination(documents: DataFrame, items: DataFrame, id_col: str = "do
     """``(id, item_id, score, question_overlap, answer_overlap)`` for each item found in a document.
 
     ``items`` has ``item_id``, ``question`` and ``answer``.  They are searched
-    in lots of ``INDEX_ITEMS``, so that an index always fits in memory.  Null
+    in lots of ``INDEX_ITEMS``, so that an index always fits in memory; the
+    scores do not depend on the lots.  Null
     and empty texts hold no item; repeated rows are reported each.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {documents.schema[id_col].dataType.simpleString()}, item_id long, score double, question_overlap double, answer_overlap double"
-    found, lot = spark.createDataFrame([], schema), []
+    found, lot, counts = spark.createDataFrame([], schema), [], count_items(items)
 
     def searched(lot: list) -> DataFrame:
-        index = build_index(lot)
+        index = build_index(lot, counts)
         return texts.mapInArrow(_search(spark.sparkContext.broadcast(index)), schema) if index.ids else spark.createDataFrame([], schema)
 
     for item in items.select("item_id", "question", "answer").orderBy("item_id").toLocalIterator():
