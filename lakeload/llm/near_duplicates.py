@@ -9,8 +9,9 @@ Tables only bring documents together in families.  Links are then found
 exactly inside a family, without comparing all its pairs: every member is
 described by its *difference* from one central member, the pivot: the one
 nearest to the set of shingles that most members have.  Members close enough
-to the pivot are linked through it, whatever their number.  For each other
-member, a partner that is linked to the pivot or nearer to it must share more
+to the pivot are linked through it, whatever their number.  The others are
+tried with a few likely partners first, since a component needs few of its
+links.  For members that are still apart, a partner that is linked to the pivot or nearer to it must share more
 than a known part of its own difference, so looking up the partner's few rarest
 differing shingles finds every pair; those candidates are confirmed on their
 whole sets.
@@ -36,6 +37,8 @@ KEYS = 12
 KEY_HASHES = 2
 #: Members of a family that are compared with one copy of its pivot.
 FAMILY_SLICE = 2000
+#: Least hashes by which a member far from its pivot finds its likely partners.
+LIKELY_HASHES = 6
 
 
 def shingle_sets(batch_text: pa.Array) -> Iterator[np.ndarray]:
@@ -228,37 +231,96 @@ def _with_central_pivots(members: DataFrame) -> DataFrame:
     return others.union(central.selectExpr("pivot", "id", "members", "n_pivot", "n", "diff"))
 
 
-def _links(members: DataFrame) -> DataFrame:
-    """``(a, b)``: links enough to give every component.
+def _comparable(members: DataFrame) -> DataFrame:
+    """Members of families that are not all near their pivot, without those that cannot be linked to any other member.
 
-    With d the size of the symmetric difference of two sets, three quarters of
-    their union are shared exactly if 7 d <= the sum of their sizes.
+    ``shared`` holds the differing shingles that other members differ in too,
+    rarest first, ``own`` the number of the rest.  What only two members have
+    themselves always tells them apart, so a third of a set is too much.
     """
-    members = members.withColumn("d", F.size("diff")).withColumn("near", F.expr("7 * d <= n + n_pivot"))
     unsettled = members.where("NOT near").select("pivot", "members").distinct()
     unsettled = unsettled.select("pivot", F.explode(_all_slices()).alias("slice"))
     shingles = members.withColumn("slice", _slice()).join(unsettled, ["pivot", "slice"], "left_semi")
-    shingles = shingles.withColumn("s", F.explode("diff")).drop("diff", "slice", "members")
+    shingles = shingles.withColumn("s", F.explode("diff")).drop("diff", "slice")
     counts = shingles.groupBy("pivot", "s").agg(F.count("*").alias("sharers")).where("sharers > 1")
-    shared = shingles.join(counts, ["pivot", "s"])
+    rarest = F.array_sort(F.collect_list(F.struct("sharers", "s")))["s"]
+    found = shingles.join(counts, ["pivot", "s"]).groupBy("pivot", "members", "id", "n", "n_pivot", "d", "near").agg(rarest.alias("shared"))
+    return found.withColumn("own", F.expr("d - size(shared)")).where("3 * own <= n")
+
+
+def _likely_pairs(comparable: DataFrame) -> DataFrame:
+    """``(a, b)``: for each member far from its pivot a few others that probably are like it.
+
+    Like members have differences of like size with the same least hashes.  One
+    member leads all those of about one size with a least hash in common, and is
+    the partner of the others and of those that differ a little more.
+    """
+    least = F.transform(F.sequence(F.lit(1), F.lit(LIKELY_HASHES)), lambda k: F.struct(k, F.array_min(F.transform("shared", lambda s: F.xxhash64(s, k)))))
+    keyed = comparable.select("pivot", "members", "id", "near", F.expr("int(ln(d) / ln(1.15))").alias("size"), F.explode(least).alias("least"))
+    leaders = keyed.groupBy("pivot", "least", "size").agg(F.min("id").alias("b"), F.first("members").alias("members"))
+    leaders = leaders.select("pivot", "least", "size", "b", F.explode(_all_slices()).alias("slice"))
+    sizes = F.explode(F.expr("array(size, size - 1)")).alias("size")
+    followers = keyed.where("NOT near").select("pivot", "least", sizes, F.col("id").alias("a"), _slice())
+    return followers.join(leaders, ["pivot", "least", "size", "slice"]).where("a != b").select("a", "b").distinct()
+
+
+def _like_pairs(pairs: DataFrame, comparable: DataFrame) -> DataFrame:
+    """Those of ``pairs`` that share three quarters of their union, with the node that stands for each: near members are their pivot.
+
+    With d the size of the symmetric difference of two sets, three quarters of
+    their union are shared exactly if 7 d <= the sum of their sizes.
+    """
+    node = F.when(F.col("near"), F.col("pivot")).otherwise(F.col("id"))
+    whole = lambda x: comparable.select(
+        F.col("id").alias(x), node.alias(f"node_{x}"), F.col("n").alias(f"n_{x}"), F.col("own").alias(f"own_{x}"), F.col("shared").alias(f"shared_{x}")
+    )
+    apart = F.expr("own_a + own_b + size(shared_a) + size(shared_b) - 2 * size(array_intersect(shared_a, shared_b))")
+    like = pairs.join(whole("a"), "a").join(whole("b"), "b").where(7 * apart <= F.col("n_a") + F.col("n_b"))
+    return like.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
+def _remaining_pairs(comparable: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(a, b)``: all pairs that may be linked and are in different ``groups`` so far.
+
+    Most members are in their pivot's group by now.  They are not compared with
+    each other, only with the members outside of it.
+    """
+    of = lambda name, node: groups.select(F.col("node").alias(node), F.col("component").alias(name))
+    known = comparable.withColumn("node", F.expr("if(near, pivot, id)")).join(of("group", "node"), "node", "left").join(of("main", "pivot"), "pivot", "left")
+    known = known.withColumn("group", F.coalesce("group", "node")).withColumn("loose", F.col("group") != F.coalesce("main", "pivot"))
+    known = known.withColumn("added", F.expr("(n - n_pivot + d) / 2")).withColumn("lost", F.expr("(n_pivot - n + d) / 2"))
     # A partner that is not linked to the pivot, and no nearer to it, shares at
     # least `need` of the d differing shingles, so one of any d - need + 1.  Take
     # the rarest; those that no other member has are not among `shared`.  For a
     # near member the first bound is the greatest and holds for nearer partners too.
     need = F.expr("greatest((7 * d + n_pivot - n) div 14 + 1, ceil((6 * d - n) / 6), 1)")
-    rarest = F.array_sort(F.collect_list(F.struct("sharers", "s")))
-    probes = (
-        shared.groupBy("pivot", "id", "n", "n_pivot", "d", "near")
-        .agg(rarest.alias("shared"))
-        .withColumn("probes", F.greatest(F.lit(0), F.size("shared") - need + 1).cast("int"))
-        .select("pivot", F.col("id").alias("a"), F.col("d").alias("d_a"), F.col("near").alias("near_a"), F.explode(F.slice("shared", F.lit(1), F.col("probes"))["s"]).alias("s"))
+    facts = ["id", "n", "d", "own", "added", "lost", "group"]
+    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in facts]
+    probes = known.withColumn("probes", F.greatest(F.lit(0), F.size("shared") - need + 1).cast("int"))
+    probes = probes.select("pivot", "near", "loose", *side("a"), F.explode(F.slice("shared", F.lit(1), F.col("probes"))).alias("s"))
+    far = known.where("NOT near").select("pivot", F.col("loose").alias("loose_b"), *side("b"), F.explode("shared").alias("s"))
+    may_link = F.expr(
+        "group_a != group_b AND (near OR d_a < d_b OR d_a = d_b AND id_a < id_b) "
+        "AND 7 * greatest(own_a + own_b + abs(d_a - own_a - d_b + own_b), abs(added_a - added_b) + abs(lost_a - lost_b)) <= n_a + n_b"
     )
-    far = shared.where("NOT near").select("pivot", "s", F.col("id").alias("b"), F.col("d").alias("d_b"))
-    candidates = probes.join(far, ["pivot", "s"]).where("near_a OR d_a < d_b OR d_a = d_b AND a < b").select("a", "b").distinct()
-    whole = lambda x: members.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("diff").alias(f"diff_{x}"))
-    apart = F.expr("size(diff_a) + size(diff_b) - 2 * size(array_intersect(diff_a, diff_b))")
-    confirmed = candidates.join(whole("a"), "a").join(whole("b"), "b").where(7 * apart <= F.col("n_a") + F.col("n_b"))
-    return members.where("near").select(F.col("id").alias("a"), F.col("pivot").alias("b")).union(confirmed.select("a", "b"))
+    with_loose = probes.join(far.where("loose_b"), ["pivot", "s"]).where(may_link)
+    from_loose = probes.where("loose").join(far.where("NOT loose_b"), ["pivot", "s"]).where(may_link)
+    return with_loose.union(from_loose).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
+def _links(members: DataFrame) -> DataFrame:
+    """``(a, b)``: links enough to give every component.
+
+    Members near their pivot are linked to it.  The others are first tried with a
+    few likely partners, which joins most of them; only what is still apart
+    then needs an exact search.
+    """
+    members = members.withColumn("d", F.size("diff")).withColumn("near", F.expr("7 * d <= n + n_pivot"))
+    comparable = _comparable(members).checkpoint()
+    likely = _like_pairs(_likely_pairs(comparable), comparable).checkpoint()
+    remaining = _like_pairs(_remaining_pairs(comparable, connected_components(likely)), comparable)
+    near = members.where("near").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+    return near.union(likely).union(remaining)
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
