@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.llm.examples import array_rows, labelled_examples
+from lakeload.llm.examples import labelled_examples
 from lakeload.llm.words import TextSlice, spaced_words, text_slices
-from lakeload.session import read_table
+from lakeload.session import read_table, shared_root
 
 #: Labelled documents that the model is fitted on, at most.
-MAX_EXAMPLES = 4000
+MAX_EXAMPLES = 8000
 WORD_FEATURES = 1 << 15
 SHAPE_FEATURES = 1 << 10
 _SIZE = WORD_FEATURES + SHAPE_FEATURES
@@ -70,23 +70,23 @@ def _example_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             word, shape, bounds = word_features(piece)
             for start, end in zip(bounds[:-1], bounds[1:]):
                 found, counts = np.unique(np.append(word[start:end], shape[start:end]), return_counts=True)
-                features.append(found.astype(np.int32))
-                shares.append((counts / max(1, end - start)).astype(np.float32))
-        yield pa.RecordBatch.from_arrays([batch["grade"], pa.array(features, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))], ["grade", "features", "shares"])
+                features.append(found.astype(np.int32).tobytes())
+                shares.append((counts / max(1, end - start)).astype(np.float32).tobytes())
+        yield pa.RecordBatch.from_arrays([batch["grade"], pa.array(features, pa.binary()), pa.array(shares, pa.binary())], ["grade", "features", "shares"])
 
 
-def fit_grades(grades: np.ndarray, features: list[np.ndarray], shares: list[np.ndarray], rounds: int = 200) -> GradeModel:
+def fit_grades(grades: np.ndarray, sizes: np.ndarray, column: np.ndarray, share: np.ndarray, rounds: int = 200) -> GradeModel:
     """Maximum likelihood with a small penalty on the weights, by gradient steps of adapted size (Adam).
 
     Grades are whole numbers from 0; without examples, or with a single grade, every text gets the same odds.
+    The features of all examples stand in a row: ``sizes`` tells how many each has, ``column`` which, ``share`` their shares.
     """
     n, levels = len(grades), max(2, int(grades.max(initial=0)) + 1)
     above = np.array([(np.sum(grades >= j) + 1) / (n + 2) for j in range(1, levels)])
     start = np.maximum.accumulate(-np.log(above / (1 - above)))
     if not n:
         return GradeModel(np.zeros(_SIZE), start)
-    row = np.repeat(np.arange(n), [len(x) for x in features])
-    column, share = np.concatenate(features).astype(np.int64), np.concatenate(shares).astype(float)
+    row = np.repeat(np.arange(n, dtype=np.int32), sizes)
     theta = np.append(np.zeros(_SIZE), start)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
@@ -113,8 +113,16 @@ def fit_quality(documents: DataFrame, labels: DataFrame, grade: Column, id_col:
     rated = labels.select(id_col, grade.cast("int").alias("grade")).where("grade >= 0")
     texts = documents.select(id_col, F.col(text_col).alias("text"))
     examples = labelled_examples(texts, rated, MAX_EXAMPLES, id_col).select("grade", "text")
-    table = examples.mapInArrow(_example_features, "grade int, features array<int>, shares array<float>").toArrow()
-    return fit_grades(table["grade"].to_numpy().astype(np.int64), array_rows(table["features"]), array_rows(table["shares"]))
+    # Made in parallel, then read part by part, so that the driver holds each example's features once and in their short form.
+    shared_root(documents.sparkSession)
+    found = examples.mapInArrow(_example_features, "grade int, features binary, shares binary").checkpoint()
+    grades, sizes, features, shares = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, np.int32)], [np.zeros(0, np.float32)]
+    for row in found.coalesce(8).toLocalIterator():
+        grades.append([row.grade])
+        features.append(np.frombuffer(row.features, np.int32))
+        shares.append(np.frombuffer(row.shares, np.float32))
+        sizes.append([len(features[-1])])
+    return fit_grades(*map(np.concatenate, (grades, sizes, features, shares)))
 
 
 def _score(model):
