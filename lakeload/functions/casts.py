@@ -90,9 +90,15 @@ def to_date(c: Column | str, fmt: str | None = None) -> Column:
     return F.when(t.rlike(ISO_DATE_TIME), F.substring(t, 1, 10).try_cast(T.DateType()))
 
 
-def truncate_to_millis(c: Column | str, data_type: T.DataType) -> Column:
-    """Narrow a timestamp to whole milliseconds, keeping its own timestamp type."""
-    return F.date_trunc("millisecond", _col(c)).cast(data_type)
+def truncate_to_millis(c: Column | str) -> Column:
+    """A timestamp back to its whole millisecond, with or without a time zone as before."""
+    beyond = F.extract(F.lit("SECOND"), _col(c)) * 1000 % 1 / 1000
+    return _col(c) - F.make_dt_interval(secs=beyond.cast(T.DecimalType(18, 6)))
+
+
+def truncate_to_int(c: Column | str) -> Column:
+    """The integer part of a number as a 32-bit integer; NULL if it is out of range, infinite or not a number."""
+    return _col(c).try_cast(T.IntegerType())
 
 
 def convert(c: Column | str, data_type: T.DataType) -> Column:
