@@ -13,7 +13,7 @@ from lakeload.session import committed, write_once
 from lakeload.sinks.files import read_rejects, write_clustered, write_rejects
 from lakeload.sinks.tables import ParquetTable
 from lakeload.sources.files import HeaderMissing, read_csv
-from lakeload.streaming.recurring import BatchFolders, run_available
+from lakeload.streaming.recurring import BatchFolders, landed_csv, run_available, with_file_lineage
 
 
 def _half_written(spark, rows):
@@ -73,6 +73,17 @@ def test_stream_loads_each_file_once_whatever_its_age(spark, tmp_path):
     assert sorted(seen) == [1, 2, 3]
 
 
+def test_stream_reads_landed_files_in_their_full_width(spark, tmp_path):
+    landing, seen = tmp_path / "landing", []
+    landing.mkdir()
+    names = [f"c{i}" for i in range(1, 71)]
+    (landing / "wide.csv").write_text(",".join(names) + "\n" + ",".join(f"v{i}" for i in range(1, 71)) + "\n")
+    (landing / "narrow.csv").write_text("c70,c1\nx,y\n")
+    process = lambda batch, _: seen.extend(map(tuple, with_file_lineage(batch, spark, str(landing), ["c1", "c70"]).collect()))
+    run_available(landed_csv(spark, str(landing)), process, str(tmp_path / "checkpoint"))
+    assert sorted((r[0], r[1], r[2], r[4]) for r in seen) == [("v1", "v70", "wide.csv", 2), ("y", "x", "narrow.csv", 2)]
+
+
 def test_csv_columns_follow_the_header_of_each_file(spark, tmp_path):
     (tmp_path / "one.csv").write_text('a,b\n1,"x,\ny"\n')
     (tmp_path / "two.csv").write_text("extra,b,a\nz,q,2\n")
