@@ -163,8 +163,8 @@ def create_table(spark: SparkSession, contract: TableContract, location: str) ->
 
 
 def describe_contract(contract: TableContract) -> list[tuple[str, int, str, str, bool]]:
-    """(table, position, column, Spark type, nullable) for each declared column."""
+    """(table, position, column, Spark type, nullable) for each declared column; only keys are sure to have a value."""
     return [
-        (contract.name, i + 1, c.name, c.spark_type.simpleString(), c.nullable)
+        (contract.name, i + 1, c.name, c.spark_type.simpleString(), not c.primary_key)
         for i, c in enumerate(contract.columns)
     ]

@@ -39,7 +39,16 @@ from lakeload.operators.quality import (
     too_long,
 )
 from lakeload.session import read_table, run_folder
-from lakeload.sinks.files import layout_report, read_rejects, same_rows, write_clustered, write_curated, write_staging
+from lakeload.sinks.files import (
+    folder_name,
+    from_folder_name,
+    layout_report,
+    read_rejects,
+    same_rows,
+    write_clustered,
+    write_curated,
+    write_staging,
+)
 from lakeload.sinks.tables import ParquetTable
 
 log = logging.getLogger("lakeload.churn")
@@ -445,8 +454,9 @@ def sink_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     for n, (df, by, folders) in enumerate(copies):
         path = f"{run.root}/clustered/copy{n}"
         order = [c for c in by if c not in folders] or [KEY]
-        write_clustered(df, path, order, partition_by=folders)
-        if not same_rows(df, spark.read.schema(df.schema).parquet(path)):
+        write_clustered(df.withColumns({c: folder_name(c) for c in folders}), path, order, partition_by=folders)
+        back = spark.read.schema(df.schema).parquet(path)
+        if not same_rows(df, back.withColumns({c: from_folder_name(c) for c in folders})):
             raise AssertionError(f"copy {path} does not read back equal to its input")
         rows, ordered = layout_report(spark, path, by, df.schema)
         out.append((",".join(by), rows, ordered))

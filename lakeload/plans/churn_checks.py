@@ -70,7 +70,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def decimal_overflows(text, precision: int, scale: int):
     """True for a numeral whose value, rounded half away from zero to ``scale``
     places, needs more than ``precision - scale`` integer digits."""
-    t = F.trim(text)
+    t = trimmed(text)
     wide = t.try_cast(T.DecimalType(38, scale))
     limit = F.lit(10 ** (precision - scale)).cast(T.DecimalType(38, 0))
     return t.rlike(NUMERAL) & (wide.isNull() | (F.abs(wide) >= limit))

@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.functions.casts import convert, trimmed
+from lakeload.functions.casts import convert, to_decimal, trimmed
+from lakeload.operators.dedupe import pick_per_key
 from lakeload.operators.sequences import with_global_position
 from lakeload.operators.topk import dense_rank_desc, top_k_per_group
 from lakeload.plans.churn import KEY, ChurnInputs, data_rows
+from lakeload.plans import reference_sql as _r
 from lakeload.plans.reference_sql import SUBSCRIBERS_CTE as _SUBS
-from lakeload.session import read_table
+from lakeload.session import read_table, run_folder
 
 # The eight service columns of the sheet, compared side by side.
 SERVICES = (
@@ -239,6 +241,28 @@ def subscriber_churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subscriber_monthly_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscriber base per month of the exports: active, joined, lost and returned subscribers, churn rate and charges."""
+    month = F.concat(F.regexp_extract("workbook", r"^raw/(\d{4}/\d{2})/", 1), F.lit("/01"))
+    rows = read_table(spark, data_dir, "subscriber_exports").withColumn("month", F.try_to_date(month, "yyyy/MM/dd"))
+    rows = rows.where("month IS NOT NULL").where(F.col(KEY).isNotNull())
+    latest = pick_per_key(rows.select(KEY, "month", "workbook", "row_num", "Churn_Label", "Monthly_Charges"), [KEY, "month"], ["workbook", "row_num"])
+    churned = F.coalesce(F.lower(trimmed(F.col("Churn_Label"))) == "yes", F.lit(False))
+    before = F.lag("churned").over(Window.partitionBy(KEY).orderBy("month"))  # a row for each month of a subscriber
+    states = latest.withColumn("churned", churned).withColumn("before", before)
+    charges = F.sum(F.when(~F.col("churned"), to_decimal("Monthly_Charges", 10, 2)))
+    months = states.groupBy("month").agg(
+        F.expr("count_if(NOT churned)").alias("active"),
+        F.expr("count_if(NOT churned AND before IS NULL)").alias("joined"),
+        F.expr("count_if(churned AND NOT before)").alias("lost"),
+        F.expr("count_if(NOT churned AND before)").alias("returned"),
+        F.coalesce(charges, F.lit(0)).cast("decimal(20,2)").alias("monthly_charges"),
+    )
+    base = F.lag("active").over(Window.orderBy("month"))  # over one row for each calendar month
+    rate = F.when(base > 0, F.col("lost") / base).alias("churn_rate")
+    return months.select("month", "active", "joined", "lost", "returned", rate, "monthly_charges")
+
+
 def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kaplan-Meier estimate, per contract type, of the share of subscribers who stay beyond each tenure.
 
@@ -270,7 +294,7 @@ def churn_propensity_model(spark: SparkSession, data_dir: str, holdout_every: in
     (a missing value is its own category); numbers get a missing-value
     indicator and are imputed with 0.
     """
-    from pyspark.ml import Pipeline
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
@@ -296,8 +320,10 @@ def churn_propensity_model(spark: SparkSession, data_dir: str, holdout_every: in
     scaler = StandardScaler(inputCol="num_raw", outputCol="num", withMean=True, withStd=True)
     assemble = VectorAssembler(inputCols=[f"{c}_oh" for c in MODEL_CATEGORIES] + ["num"], outputCol="features")
     lr = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)
-    model = Pipeline(stages=[indexer, encoder, assemble_num, scaler, assemble, lr]).fit(train)
-    scored = model.transform(test)
+    folder = f"{run_folder(spark, 'churn-model')}/model"
+    Pipeline(stages=[indexer, encoder, assemble_num, scaler, assemble, lr]).fit(train).write().save(folder)
+    # A fitted model holds its training session, which cannot always be sent to the executors; a saved one does not.
+    scored = PipelineModel.load(folder).transform(test)
     return scored.select(KEY, vector_to_array("probability")[1].alias("churn_probability"))
 
 
@@ -443,3 +469,20 @@ SELECT contract, tenure, at_risk, churned,
        product(1 - churned / at_risk) OVER (PARTITION BY contract ORDER BY tenure) AS survival
 FROM risk
 """
+
+SUBSCRIBER_MONTHLY_MOVEMENT_SQL = f"""
+WITH counted AS (
+  SELECT CustomerID, try_strptime(substr(workbook, 5, 7) || '/01', '%Y/%m/%d')::DATE AS month,
+         coalesce(lower(trim(Churn_Label)) = 'yes', false) AS churned, {_r.decimal("Monthly_Charges", 10, 2)} AS charge
+  FROM subscriber_exports WHERE regexp_matches(workbook, '^raw/\\d{{4}}/\\d{{2}}/') AND CustomerID IS NOT NULL
+  QUALIFY month IS NOT NULL AND row_number() OVER (PARTITION BY CustomerID, month ORDER BY workbook DESC, row_num DESC) = 1),
+states AS (SELECT *, lag(churned) OVER (PARTITION BY CustomerID ORDER BY month) AS before FROM counted),
+months AS (
+  SELECT month, count(*) FILTER (WHERE NOT churned) AS active, count(*) FILTER (WHERE NOT churned AND before IS NULL) AS joined,
+         count(*) FILTER (WHERE churned AND NOT before) AS lost, count(*) FILTER (WHERE NOT churned AND before) AS returned,
+         coalesce(sum(charge) FILTER (WHERE NOT churned), 0) AS charges
+  FROM states GROUP BY month)
+SELECT month, active, joined, lost, returned, lost / nullif(lag(active) OVER (ORDER BY month), 0) AS churn_rate,
+       CAST(charges AS DECIMAL(20,2)) AS monthly_charges
+FROM months
+"""

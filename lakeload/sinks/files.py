@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,3 +140,13 @@ def layout_report(spark: SparkSession, path: str, by: Sequence[str], schema: T.S
     total = per_file.agg(F.sum("n")).first()[0] or 0
     ordered = unsorted.isEmpty() and overlaps.isEmpty()
     return int(total), bool(ordered)
+
+
+def folder_name(column: str) -> Column:
+    """A text as the name of a folder: folders cannot tell an empty text from none, so an equals sign is put before it."""
+    return F.concat(F.lit("="), F.col(column))
+
+
+def from_folder_name(column: str) -> Column:
+    """The text that :func:`folder_name` was given."""
+    return F.substring(F.col(column), 2, 2**31 - 1)

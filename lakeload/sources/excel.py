@@ -21,6 +21,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -191,10 +192,16 @@ def decode_workbooks(
                 frame.update({h: v for h, v in zip(names, values)})
                 yield pd.DataFrame(frame, columns=["path", "row_num", *names])
 
-    n_files = files.select("path").count()
+    # Every file goes to a task by its number, since a hash of its path could give one task several.
+    part = F.spark_partition_id()
+    counts = dict(files.select(part.alias("part")).groupBy("part").count().collect())  # a row for each input partition
+    n_files = sum(counts.values())
     tasks = max(1, n_files if max_tasks is None else min(n_files, max_tasks))
-    one_per_task = files.select("path", "content").repartition(tasks, F.col("path"))
-    return one_per_task.mapInPandas(decode, schema)
+    before = list(accumulate((counts.get(i, 0) for i in range(max(counts, default=0))), initial=0))
+    in_part = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    task = ((F.get(F.array(*map(F.lit, before)), part) + in_part) % tasks).cast("int")
+    placed = files.select("path", "content", task.alias("_task")).repartitionById(tasks, F.col("_task"))
+    return placed.drop("_task").mapInPandas(decode, schema)
 
 
 def read_excel(

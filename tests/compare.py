@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "churn_sheet", "analytics_loaded", "order_source", "orders_dim", "customer_rows", "order_rows",
-    "target_columns", "column_mappings", "subscriber_exports",
+    "target_columns", "column_mappings", "subscriber_exports", "order_drops", "events",
 )
 
 

@@ -4,6 +4,7 @@ import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeload.sources.excel import HeaderMissing, SheetNotFound, column_index, decode_workbook, read_excel
 
@@ -98,6 +99,16 @@ def test_read_excel_job_over_nested_folders(spark, tmp_path):
     assert got == [("book01.xlsx", 2, None), ("book01.xlsx", 4, "Not disclosed"), ("book02.xlsx", 2, None), ("book02.xlsx", 4, "Not disclosed")]
 
 
+def test_every_workbook_has_a_task_of_its_own(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"book{i}.xlsx").write_bytes(workbook({"Telco_Churn": DATA}, SHARED))
+    books = read_excel(spark, str(tmp_path), "Telco_Churn", ["Gender"]).select("path", F.spark_partition_id().alias("task"))
+    tasks = books.distinct().collect()
+    assert len(tasks) == len({r.path for r in tasks}) == len({r.task for r in tasks}) == 40
+    capped = read_excel(spark, str(tmp_path), "Telco_Churn", ["Gender"], max_tasks=7)
+    assert capped.select(F.spark_partition_id()).distinct().count() == 7
+
+
 def test_read_excel_missing_path_fails(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         read_excel(spark, str(tmp_path / "absent"), "Telco_Churn", ["CustomerID"]).collect()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeload.plans import churn, churn_checks, churn_reports as cr, multi_source as ms
+from lakeload.plans import churn, churn_checks, churn_groups, churn_refresh, churn_reports as cr, events, landed_files, multi_source as ms
 from lakeload.plans import orders_incremental as oi, orders_reports as orp
 from tests.compare import assert_same_rows
 
@@ -71,6 +71,14 @@ CASES = {
     "orders_dim_drift": (oi.orders_dim_drift, oi.ORDERS_DIM_DRIFT_SQL),
     "customer_cohort_retention": (orp.customer_cohort_retention, orp.CUSTOMER_COHORT_RETENTION_SQL),
     "subscriber_churn_history": (cr.subscriber_churn_history, cr.SUBSCRIBER_CHURN_HISTORY_SQL),
+    "events_narrowing_load": (events.events_narrowing_load, events.EVENTS_NARROWING_LOAD_SQL),
+    "orders_redelivery_replace": (landed_files.orders_redelivery_replace, landed_files.ORDERS_REDELIVERY_REPLACE_SQL),
+    "orders_load_audit": (landed_files.orders_load_audit, landed_files.ORDERS_LOAD_AUDIT_SQL),
+    "customers_history": (landed_files.customers_history, landed_files.CUSTOMERS_HISTORY_SQL),
+    "orders_customer_at_landing": (landed_files.orders_customer_at_landing, landed_files.ORDERS_CUSTOMER_AT_LANDING_SQL),
+    "subscriber_monthly_movement": (cr.subscriber_monthly_movement, cr.SUBSCRIBER_MONTHLY_MOVEMENT_SQL),
+    "churn_tables_refresh": (churn_refresh.churn_tables_refresh, churn_refresh.CHURN_TABLES_REFRESH_SQL),
+    "churn_risk_groups": (churn_groups.churn_risk_groups, churn_groups.CHURN_RISK_GROUPS_SQL),
     "churn_survival_curve": (cr.churn_survival_curve, cr.CHURN_SURVIVAL_CURVE_SQL),
     "orders_reject_log": (ms.orders_reject_log, ms.ORDERS_REJECT_LOG_SQL),
     "customers_reject_log": (ms.customers_reject_log, ms.CUSTOMERS_REJECT_LOG_SQL),

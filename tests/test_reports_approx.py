@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from lakeload.plans import churn_reports, orders_reports
 from lakeload.plans.reference_sql import SUBSCRIBERS_CTE
@@ -66,6 +68,10 @@ def test_propensity_model_holds_out_every_fifth_and_ranks_churners(spark, sf):
     from tests.conftest import data_root
 
     data_dir = str(data_root() / sf)
+    # A session that has observed a frame cannot be sent to the executors, nor can anything that holds it.
+    observed = Observation()
+    spark.range(3).observe(observed, F.count("*").alias("n")).collect()
+    assert observed.get == {"n": 3}
     got = {r["CustomerID"]: r["churn_probability"] for r in churn_reports.churn_propensity_model(spark, data_dir).collect()}
     _, rows = duckdb_rows(data_dir, f"WITH {SUBSCRIBERS_CTE} SELECT CustomerID, churned FROM base ORDER BY CustomerID")
     held = [(cid, y) for i, (cid, y) in enumerate(rows, start=1) if i % 5 == 0]
