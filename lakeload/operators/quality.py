@@ -74,7 +74,9 @@ _SPREAD = "_spread"
 
 
 def _flag_keys(df: DataFrame, keys: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
-    marks = keys.select(*[quoted(k) for k in key]).distinct().withColumns({flag: F.lit(True), _SPREAD: F.lit(0)})
+    # Not a plain 0: Spark would drop a constant from the join's keys, then put all rows without a key together and shuffle again for the next join.
+    spread = F.when(null_in(key), F.lit(1)).otherwise(F.lit(0))
+    marks = keys.select(*[quoted(k) for k in key]).distinct().withColumns({flag: F.lit(True), _SPREAD: spread})
     return df.join(marks, on=[*key, _SPREAD], how="left")
 
 
