@@ -1,4 +1,4 @@
-"""Landed lines are judged once, and meet what is known of their file without a shuffle."""
+"""Landed files are parsed once, and their lines meet what is known of their file without a shuffle."""
 
 import datetime as dt
 
@@ -11,7 +11,7 @@ from lakeload.operators.quality import flag_rejects
 from lakeload.plans import streams
 from lakeload.plans.multi_source import first_deliveries
 from lakeload.sinks.files import read_rejects
-from lakeload.streaming.recurring import BatchFolders
+from lakeload.streaming.recurring import BatchFolders, landed_once
 
 ITEMS = TableContract("wh.items", (ColumnSpec("ID", "bigint", nullable=False, primary_key=True), ColumnSpec("NAME", "varchar", max_length=9)))
 
@@ -29,6 +29,17 @@ def no_small_tables(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_lines_of_landed_files_are_numbered_without_a_shuffle(spark, tmp_path, no_small_tables):
+    for name in ("a", "b"):
+        (tmp_path / f"{name}.csv").write_text("id,name\n" + "".join(f'{i},"{name}\n{i}"\n' for i in range(300)))
+    (tmp_path / "only-header.csv").write_text("other\n")
+    lines = landed_once(spark, str(tmp_path), ["name", "id"])
+    plan = _plan(lines)
+    assert "Window" not in plan and "SortMergeJoin" not in plan and "Scan csv" not in plan
+    got = sorted((r.src_file, r.line_no, r.id, r.name) for r in lines.collect())
+    assert got == sorted((f"{n}.csv", i + 2, str(i), f"{n}\n{i}") for n in "ab" for i in range(300))
+
+
 def test_first_deliveries_do_not_shuffle_lines(spark, tmp_path, no_small_tables):
     early, late = dt.datetime(2025, 3, 4), dt.datetime(2025, 3, 5)
     rows = [("a", early, 2), ("a", early, 3), ("a", late, 2), ("b", late, 2)]
