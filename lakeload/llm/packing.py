@@ -21,11 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm.words import SLICE_BYTES, TextSlice, alphabet, constants, mix, powers, text_slices
+from lakeload.llm.words import TextSlice, alphabet, constants, mix, powers, text_slices
 from lakeload.session import read_table, run_folder
 
 #: Different words whose tokens a task remembers.
 MEMO_WORDS = 1_000_000
+#: Documents that a task cuts at a time; Spark hands over many more.
+CUT_ROWS = 500
 
 
 class WordTokenizer:
@@ -61,7 +63,8 @@ class WordTokenizer:
             self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # hashes of words, ascending
+        self.numbers = np.zeros(0, np.int32)  # and the number of each of these words
         self.ids = np.zeros(0, self.dtype)
         self.ends = np.zeros(1, np.int64)  # word k has the ids from ends[k] to ends[k + 1]
 
@@ -115,18 +118,22 @@ class WordTokenizer:
         different, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > MEMO_WORDS:
             self._forget()
-        places = [self.known.get(x, -1) for x in different.tolist()]
-        new = [k for k, place in enumerate(places) if place < 0]
-        if new:
-            new.sort(key=lambda k: not plain[first[k]])
-            at = first[new]
+        places = np.searchsorted(self.known, different)
+        new = places == len(self.known)
+        new[~new] = self.known[places[~new]] != different[~new]
+        if new.any():
+            order = np.flatnonzero(new)
+            order = order[np.argsort(~plain[first[order]], kind="stable")]
+            at = first[order]
             text = piece.data.tobytes()
             words = [text[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
-            for k in new:
-                places[k] = len(self.known)
-                self.known[int(different[k])] = places[k]
+            numbers = np.zeros(len(different), np.int32)
+            numbers[order] = len(self.known) + np.arange(len(order))
+            self.known = np.insert(self.known, places[new], different[new])
+            self.numbers = np.insert(self.numbers, places[new], numbers[new])
+            places += np.cumsum(new) - new  # each moves up by the new words before it
             self._learn(words, plain[at])
-        word = np.array(places, np.int64)[which]
+        word = self.numbers[places][which]
         sizes = self.ends[word + 1] - self.ends[word]
         before = np.append(0, np.cumsum(sizes))
         ids = self.ids[np.repeat(self.ends[word] - before[:-1], sizes) + np.arange(before[-1])]
@@ -134,7 +141,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Slice by slice, the ids of all texts in a row and the number of ids of each text."""
-        for piece in text_slices(texts, 4 * SLICE_BYTES):
+        for piece in text_slices(texts):
             if self.by_word:
                 yield self._encode_slice(piece)
                 continue
@@ -174,7 +181,7 @@ def _tokenize(definition, end_id: int):
 
 def _cut(bases: dict[int, int], length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(row, CUT_ROWS) for whole in batches for row in range(0, len(whole), CUT_ROWS)):
             rows, starts, totals, places, pieces = [], [], [], [], []
             for row, (part, before, total, ids) in enumerate(zip(*(batch[c].to_pylist() for c in ("part", "before", "n", "ids")))):
                 place, at = bases[part] + before, 0
